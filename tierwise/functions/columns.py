@@ -30,7 +30,7 @@ def safe_div(a: Column | str, b: Column | str) -> Column:
     """``a / b`` as a double, or 0 when b is 0, either side is NULL, or the quotient
     is not finite. A guarded ratio: missing or undefined figures read as zero."""
     q = F.try_divide(col(a).cast("double"), col(b).cast("double"))
-    return F.when(is_finite(q), q).otherwise(F.lit(0.0))
+    return F.when(F.abs(q) <= F.lit(_MAX), q).otherwise(F.lit(0.0))
 
 
 def ieee_div(a: Column | str, b: Column | str) -> Column:

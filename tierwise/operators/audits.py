@@ -108,3 +108,50 @@ def sale_window_misses(fact: DataFrame) -> DataFrame:
     return (fact.groupBy(month_start("originaldate").alias("month")).agg(
         F.count(F.lit(1)).alias("fact_rows"), F.count("lead_date").alias("in_window"))
         .withColumn("missed", F.col("fact_rows") - F.col("in_window")))
+
+
+# Reference SQL (DuckDB dialect) of the fact audits and the funnel.
+def _fact() -> str:
+    from tierwise.operators.extract import LEAD_FACT_SQL
+
+    return LEAD_FACT_SQL
+
+
+SEGMENT_MIX_SQL = f"""WITH fact AS ({_fact()})
+SELECT CAST(date_trunc('month', lead_date) AS DATE) AS month, NC_flg, Store_Type,
+       COUNT(*) AS rows, COALESCE(SUM(is_originated), 0)::BIGINT AS originations,
+       COALESCE(SUM(acquisition_cost), 0)::DOUBLE AS cost
+FROM fact WHERE lead_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+FACT_GRAIN_CHECK_SQL = f"""WITH fact AS ({_fact()})
+SELECT lead_id, COUNT(*) AS fact_rows, COUNT(DISTINCT LoanID) AS distinct_loans,
+       COUNT(lead_date) AS in_window_sales
+FROM fact GROUP BY lead_id HAVING COUNT(*) > 1"""
+
+SALE_WINDOW_MISSES_SQL = f"""WITH fact AS ({_fact()})
+SELECT CAST(date_trunc('month', originaldate) AS DATE) AS month, COUNT(*) AS fact_rows,
+       COUNT(lead_date) AS in_window, COUNT(*) - COUNT(lead_date) AS missed
+FROM fact GROUP BY 1"""
+
+LEAD_FUNNEL_MONTHLY_SQL = """
+WITH l AS (SELECT id, MAX(originaldate) AS originaldate,
+                  MAX(CASE WHEN leadsold = 1 THEN 1 ELSE 0 END) AS sold
+           FROM leads WHERE originaldate IS NOT NULL GROUP BY id),
+loan AS (SELECT DISTINCT id, fundedamount, firstpaymentid FROM loans),
+due AS (SELECT loanid, MIN(paymentdate) AS first_due FROM payment_schedule
+        WHERE paymentnumber = 1 GROUP BY loanid),
+lf AS (SELECT loan.id, CASE WHEN fundedamount > 0 THEN 1 ELSE 0 END AS funded,
+              CASE WHEN fundedamount > 0 AND firstpaymentid IS NULL
+                        AND due.first_due < TIMESTAMP '2025-06-01 00:00:00' THEN 1 ELSE 0 END AS fpd
+       FROM loan LEFT JOIN due ON due.loanid = loan.id),
+r AS (SELECT r.leadID, MAX(CASE WHEN lf.id IS NOT NULL THEN 1 ELSE 0 END) AS with_loan,
+             COALESCE(MAX(lf.funded), 0) AS funded, COALESCE(MAX(lf.fpd), 0) AS fpd
+      FROM responses r LEFT JOIN lf ON lf.id = r.LoanID
+      WHERE r.Status = 'Accepted' GROUP BY r.leadID)
+SELECT CAST(date_trunc('month', l.originaldate) AS DATE) AS month, COUNT(*) AS offered,
+       COUNT(*) FILTER (WHERE sold = 1) AS sold,
+       COUNT(*) FILTER (WHERE sold = 1 AND r.leadID IS NOT NULL) AS accepted,
+       COUNT(*) FILTER (WHERE sold = 1 AND r.with_loan = 1) AS with_loan,
+       COUNT(*) FILTER (WHERE sold = 1 AND r.funded = 1) AS funded,
+       COUNT(*) FILTER (WHERE sold = 1 AND r.fpd = 1) AS fpd
+FROM l LEFT JOIN r ON r.leadID = l.id GROUP BY 1"""

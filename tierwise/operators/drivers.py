@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwise.functions import nan_to_null
+from tierwise.storage import ship_package
 from tierwise.params import DEFAULT
 
 DELTA_FEATURES = ["d_originations", "d_net_bad_debt", "d_default_rate", "d_lead_cost",
@@ -123,6 +124,7 @@ def fit_ridge(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
         rec.update({c: [float(v)] for c, v in zip(coef_cols, coef)})
         return pd.DataFrame(rec)
 
+    ship_package(rows.sparkSession)
     out = rows.select(*keys, "month", *features, target).groupBy(*keys).applyInPandas(fit, schema)
     return out.select(*keys, "n_rows", nan_to_null(alpha_col).alias(alpha_col),
                       nan_to_null(r2_col).alias(r2_col),

@@ -148,3 +148,104 @@ def loaded_unit_economics(tiered: DataFrame, cost_columns: Sequence[str],
     panel = tier_month(tiered, by, extra_sums=cost_columns)
     unit = unit_economics(panel, extra_costs=cost_columns)
     return conversion_trend(unit, by)
+
+
+# Reference SQL (DuckDB dialect) of the panel and its unit economics.
+def _safe(a: str, b: str) -> str:
+    q = f"(({a})::DOUBLE / NULLIF(({b})::DOUBLE, 0))"
+    return f"COALESCE(CASE WHEN isfinite({q}) THEN {q} END, 0.0)"
+
+
+def _panel_sql_chain() -> str:
+    from tierwise.operators.tiers import tier_sql_chain
+
+    net = "(interest + fees + payments - fpd_funded)"
+    return f"""{tier_sql_chain()},
+panel AS (
+  SELECT tier, month, COUNT(lead_id) AS leads,
+         COALESCE(SUM(is_originated), 0)::BIGINT AS originations,
+         COALESCE(SUM(acquisition_cost), 0)::DOUBLE AS cost,
+         COALESCE(SUM(fundedAmount), 0)::DOUBLE AS funded_total,
+         COALESCE(SUM(fpd_funded), 0)::DOUBLE AS fpd_funded,
+         COALESCE(SUM(first_payment_default), 0)::BIGINT AS defaults,
+         COALESCE(SUM(total_interest_paid), 0)::DOUBLE AS interest,
+         COALESCE(SUM(total_fees_paid), 0)::DOUBLE AS fees,
+         COALESCE(SUM(total_principal_paid), 0)::DOUBLE AS payments
+  FROM tiered GROUP BY tier, month),
+unit1 AS (
+  SELECT *, {_safe('defaults', 'originations')} AS default_rate,
+         {_safe('fpd_funded', 'originations')} AS net_bad_debt_per_loan,
+         fpd_funded AS bad_principal,
+         {_safe('originations', 'leads')} AS conversion_rate,
+         {_safe('cost', 'originations')} AS lead_cost_per_loan,
+         {_safe('cost', 'originations')} AS cost_per_loan,
+         {_safe(net, 'originations')} AS net_margin_per_loan,
+         cost AS total_variable_cost,
+         {_safe(net, 'cost')} AS ROI
+  FROM panel),
+unit2 AS (SELECT *, {_safe('total_variable_cost', 'net_margin_per_loan')}
+                     AS break_even_originations FROM unit1),
+unit3 AS (SELECT *, {_safe('break_even_originations', 'conversion_rate')}
+                     AS break_even_leads FROM unit2),
+unit AS (
+  SELECT *, {_safe('break_even_leads', 'leads')} AS break_even_conversion,
+         LAG(conversion_rate) OVER (PARTITION BY tier ORDER BY month) AS prev_rate
+  FROM unit3),
+trend AS (
+  SELECT *, CASE WHEN prev_rate IS NULL THEN NULL
+                 WHEN prev_rate = 0 AND conversion_rate = 0 THEN NULL
+                 WHEN prev_rate = 0 AND conversion_rate > 0 THEN 'Infinity'::DOUBLE
+                 WHEN prev_rate = 0 THEN '-Infinity'::DOUBLE
+                 ELSE conversion_rate / prev_rate - 1 END AS conversion_trend
+  FROM unit)"""
+
+
+def panel_sql_chain() -> str:
+    """CTEs up to ``trend``: the panel with unit economics and conversion trend."""
+    return _panel_sql_chain()
+
+
+TIER_MONTH_SQL = f"""WITH {_panel_sql_chain()}
+SELECT tier, month, leads, originations, cost, funded_total, fpd_funded, defaults, interest,
+       fees, payments FROM panel"""
+
+UNIT_ECONOMICS_SQL = f"""WITH {_panel_sql_chain()}
+SELECT tier, month, leads, originations, default_rate, net_bad_debt_per_loan, bad_principal,
+       conversion_rate, lead_cost_per_loan, cost_per_loan, net_margin_per_loan,
+       total_variable_cost, ROI, break_even_originations, break_even_leads,
+       break_even_conversion FROM unit"""
+
+CONVERSION_TREND_SQL = f"""WITH {_panel_sql_chain()}
+SELECT tier, month, conversion_rate, conversion_trend FROM trend"""
+
+REQUIRED_CONVERSION_SQL = f"""WITH {_panel_sql_chain()}
+SELECT tier, month, conversion_rate,
+       {_safe('break_even_originations', 'leads')} AS required_conversion_rate,
+       conversion_rate - {_safe('break_even_originations', 'leads')} AS conversion_gap
+FROM unit"""
+
+
+def _group_sql(group: str, posted: bool) -> str:
+    from tierwise.operators.tiers import tier_sql_chain
+
+    posted_col = ("COALESCE(SUM(lead_post_price), 0)::DOUBLE AS posted_cost," if posted else "")
+    posted_out = "posted_cost," if posted else ""
+    return f"""WITH {tier_sql_chain()},
+g AS (
+  SELECT {group}, tier, month, COUNT(lead_id) AS leads,
+         COALESCE(SUM(is_originated), 0)::BIGINT AS originations,
+         COALESCE(SUM(acquisition_cost), 0)::DOUBLE AS cost, {posted_col}
+         COALESCE(SUM(total_interest_paid), 0) + COALESCE(SUM(total_fees_paid), 0)
+           + COALESCE(SUM(total_principal_paid), 0) - COALESCE(SUM(fpd_funded), 0) AS net
+  FROM tiered GROUP BY {group}, tier, month)
+SELECT {group}, tier, month, leads, originations, cost, {posted_out} net,
+       {_safe('originations', 'leads')} AS conversion_rate,
+       {_safe('net', 'cost')} AS ROI,
+       {_safe(_safe('cost', _safe('net', 'originations')), _safe('originations', 'leads'))}
+         AS break_even_leads
+FROM g"""
+
+
+PROVIDER_ECONOMICS_SQL = _group_sql("LeadProvider", False)
+CAMPAIGN_ECONOMICS_SQL = _group_sql("campaign", True)
+AFFILIATE_ECONOMICS_SQL = _group_sql("affiliateID", False)

@@ -169,3 +169,47 @@ def default_quartiles(unit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .withColumn("default_rate_quartile",
                         F.when(rate.isNotNull() & distinct, label).otherwise(F.lit("Q0")))
             .drop("_edges"))
+
+
+# Reference SQL (DuckDB dialect) of the calendar profile and MOIC targets.
+def _chain() -> str:
+    from tierwise.operators.economics import panel_sql_chain
+
+    return panel_sql_chain()
+
+
+_MONTHS = ", ".join(f"({i}, '{m}')" for i, m in enumerate(
+    ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"], 1))
+
+_PROFILE = """profile AS (
+  SELECT month(month) AS month_num, tier, AVG(total_variable_cost) AS avg_cost,
+         AVG(net_margin_per_loan) AS avg_margin, SUM(funded_total) AS total_funded,
+         SUM(originations)::BIGINT AS total_originations
+  FROM unit GROUP BY month(month), tier)"""
+
+CALENDAR_PROFILE_SQL = f"""WITH {_chain()},
+cal(month_num, month_of_year) AS (VALUES {_MONTHS}), {_PROFILE}
+SELECT p.month_num::INTEGER AS month_num, cal.month_of_year, p.tier, p.avg_cost, p.avg_margin,
+       p.total_funded, p.total_originations
+FROM profile p JOIN cal ON cal.month_num = p.month_num"""
+
+
+def _ieee(a: str, b: str) -> str:
+    return (f"CASE WHEN ({a}) IS NULL OR ({b}) IS NULL THEN NULL WHEN ({b}) <> 0 THEN ({a}) / ({b}) "
+            f"WHEN ({a}) > 0 THEN 'Infinity'::DOUBLE WHEN ({a}) < 0 THEN '-Infinity'::DOUBLE END")
+
+
+MOIC_TARGETS_SQL = f"""WITH {_chain()},
+cal(month_num, month_of_year) AS (VALUES {_MONTHS}), {_PROFILE},
+t AS (
+  SELECT g.tier, cal.month_num, cal.month_of_year,
+         {_ieee('p.total_funded', 'p.total_originations')} AS avg_funded_per_loan,
+         p.avg_cost * (1.4 - 1) AS profit_target,
+         {_ieee('p.avg_cost * (1.4 - 1)', 'p.avg_margin')} AS loans_to_MOIC
+  FROM (SELECT DISTINCT tier FROM unit) g CROSS JOIN cal
+  LEFT JOIN profile p ON p.tier = g.tier AND p.month_num = cal.month_num)
+SELECT tier, month_num::INTEGER AS month_num, month_of_year, avg_funded_per_loan,
+       profit_target, loans_to_MOIC,
+       CASE WHEN isnan(loans_to_MOIC * avg_funded_per_loan) THEN NULL
+            ELSE loans_to_MOIC * avg_funded_per_loan END AS funding_to_MOIC
+FROM t"""

@@ -88,3 +88,56 @@ def weekly_lead_cost(tiered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .groupBy(*by, "week_end")
             .agg(F.count(F.lit(1)).alias("leads"),
                  F.coalesce(F.sum("acquisition_cost"), F.lit(0.0)).alias("lead_cost")))
+
+
+# Reference SQL (DuckDB dialect) of the portfolio summaries.
+def _chain() -> str:
+    from tierwise.operators.economics import panel_sql_chain
+
+    return panel_sql_chain()
+
+
+_MONTHS = ", ".join(f"({i}, '{m}')" for i, m in enumerate(
+    ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"], 1))
+
+PORTFOLIO_BREAK_EVEN_SQL = f"""WITH {_chain()},
+t AS (SELECT month, SUM(leads)::BIGINT AS leads_total, SUM(break_even_leads) AS be_leads_total
+      FROM unit GROUP BY month)
+SELECT month, leads_total, be_leads_total,
+       CASE WHEN leads_total = 0 THEN 0.0 ELSE be_leads_total / leads_total END
+         AS break_even_conv_all
+FROM t"""
+
+SEASONAL_BREAK_EVEN_SQL = f"""WITH {_chain()},
+cal(month_num, month_of_year) AS (VALUES {_MONTHS}),
+cells AS (SELECT tier, month(month) AS month_num, COUNT(*) AS months,
+                 AVG(break_even_conversion) AS m FROM unit GROUP BY tier, month(month))
+SELECT t.tier, cal.month_num::INTEGER AS month_num, cal.month_of_year,
+       COALESCE(cells.months, 0)::BIGINT AS months,
+       COALESCE(cells.m, 0.0) AS mean_break_even_conversion
+FROM (SELECT DISTINCT tier FROM unit) t CROSS JOIN cal
+LEFT JOIN cells ON cells.tier = t.tier AND cells.month_num = cal.month_num"""
+
+LEAD_VOLUME_PANEL_SQL = f"""WITH {_chain()}
+SELECT t.tier, m.month, COALESCE(p.leads, 0)::BIGINT AS leads
+FROM (SELECT DISTINCT tier FROM panel) t CROSS JOIN (SELECT DISTINCT month FROM panel) m
+LEFT JOIN panel p ON p.tier = t.tier AND p.month = m.month"""
+
+WEEKLY_LEAD_COST_SQL = f"""WITH {_chain()}
+SELECT CAST(CAST(lead_date AS DATE) + ((7 - dayofweek(CAST(lead_date AS DATE))) % 7)
+            * INTERVAL 1 DAY AS DATE) AS week_end,
+       COUNT(*) AS leads, COALESCE(SUM(acquisition_cost), 0)::DOUBLE AS lead_cost
+FROM tiered GROUP BY 1"""
+
+BREAK_EVEN_HISTOGRAM_SQL = f"""WITH {_chain()},
+r AS (SELECT MIN(break_even_conversion) AS lo0, MAX(break_even_conversion) AS hi0 FROM unit),
+rr AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r),
+w AS (SELECT lo, hi, (hi - lo) / 30 AS w FROM rr),
+b AS (SELECT (SELECT COUNT(*) FROM range(1, 30) j(j)
+              WHERE u.break_even_conversion >= j.j * w.w + w.lo)::INTEGER AS bin
+      FROM unit u, w)
+SELECT bins.bin::INTEGER AS bin, bins.bin * w.w + w.lo AS bin_lo,
+       CASE WHEN bins.bin = 29 THEN w.hi ELSE (bins.bin + 1) * w.w + w.lo END AS bin_hi,
+       (SELECT COUNT(*) FROM b WHERE b.bin = bins.bin)::BIGINT AS n
+FROM range(0, 30) bins(bin), w"""

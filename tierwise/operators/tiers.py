@@ -163,3 +163,78 @@ def fixed_tiers(clean: DataFrame, bands: Sequence[tuple[float, str]] = FIXED_BAN
     for lo, label in bands:
         expr = F.when(cost >= F.lit(lo), F.lit(label)).otherwise(expr)
     return clean.withColumn("cost_band", expr)
+
+
+# Reference SQL (DuckDB dialect) of the clean rows, global deciles and the
+# default segment's tiers, built on the lead fact's SQL.
+def _decile_sql(r: str, n: str) -> str:
+    terms = " + ".join(
+        f"CASE WHEN {r}::DOUBLE / {n} > {j}.0 * ((1.0 - 1.0 / {n}) / 10.0) + 1.0 / {n} "
+        f"THEN 1 ELSE 0 END" for j in range(1, 10))
+    return f"CASE WHEN {n} = 1 THEN 4 ELSE {terms} END"
+
+
+def _tier_sql_chain() -> str:
+    from tierwise.operators.extract import LEAD_FACT_SQL
+
+    return f"""
+fact AS ({LEAD_FACT_SQL}),
+clean AS (SELECT *, CAST(date_trunc('month', lead_date) AS DATE) AS month
+          FROM fact WHERE lead_date IS NOT NULL),
+priced AS (SELECT *, row_number() OVER (ORDER BY acquisition_cost, lead_id DESC,
+                                               LoanID ASC NULLS FIRST) AS cost_rank
+           FROM clean WHERE acquisition_cost IS NOT NULL),
+n_priced AS (SELECT COUNT(*)::DOUBLE AS n FROM priced),
+ranked AS (SELECT p.*, CAST({_decile_sql('p.cost_rank', 'n_priced.n')} AS INTEGER)
+                       AS tier_decile_rank
+           FROM priced p, n_priced
+           UNION ALL
+           SELECT *, CAST(NULL AS BIGINT) AS cost_rank, CAST(NULL AS INTEGER) AS tier_decile_rank
+           FROM clean WHERE acquisition_cost IS NULL),
+seg AS (SELECT * FROM ranked WHERE NC_flg = 0 AND Store_Type = 'LEAD_GEN'),
+bounds AS (SELECT tier_decile_rank, MIN(acquisition_cost) AS decile_min,
+                  MAX(acquisition_cost) AS decile_max, COUNT(*) AS rows
+           FROM seg GROUP BY tier_decile_rank),
+tiered AS (
+  SELECT s.*, b.decile_min, b.decile_max,
+         COALESCE(CAST(round_even(b.decile_min * 100, 0) / 100 AS VARCHAR), 'nan')
+         || ' – ' ||
+         COALESCE(CAST(round_even(b.decile_max * 100, 0) / 100 AS VARCHAR), 'nan') AS tier,
+         COALESCE(s.fundedAmount, 0) * COALESCE(s.first_payment_default, 0) AS fpd_funded
+  FROM seg s LEFT JOIN bounds b ON b.tier_decile_rank = s.tier_decile_rank)"""
+
+
+CLEAN_LEADS_SQL = f"""WITH {_tier_sql_chain()}
+SELECT lead_id, NC_flg, Store_Type, acquisition_cost, lead_date, fundedAmount,
+       first_payment_default, is_originated, total_principal_paid, total_interest_paid,
+       total_fees_paid, LoanID, LeadProvider, campaign, month FROM clean"""
+
+COST_DECILES_SQL = f"""WITH {_tier_sql_chain()}
+SELECT lead_id, LoanID, acquisition_cost, cost_rank, tier_decile_rank FROM ranked"""
+
+SEGMENT_LEADS_SQL = f"""WITH {_tier_sql_chain()}
+SELECT seg_name AS segment, lead_id, LoanID, acquisition_cost, tier_decile_rank, month
+FROM ranked, (VALUES ('new', 1, NULL), ('new_peak', 1, 'LEAD_GEN'),
+                     ('new_offpeak', 1, 'LEAD_GEN_OFF PEAK'), ('vip_peak', 0, 'LEAD_GEN'),
+                     ('vip_offpeak', 0, 'LEAD_GEN_OFF PEAK')) AS s(seg_name, nc, store)
+WHERE NC_flg = s.nc AND (s.store IS NULL OR Store_Type = s.store)"""
+
+DECILE_BOUNDS_SQL = f"""WITH {_tier_sql_chain()}
+SELECT tier_decile_rank, decile_min, decile_max, rows FROM bounds"""
+
+TIERED_LEADS_SQL = f"""WITH {_tier_sql_chain()}
+SELECT lead_id, LoanID, acquisition_cost, tier_decile_rank, decile_min, decile_max, tier,
+       month, fpd_funded FROM tiered"""
+
+FIXED_TIERS_SQL = f"""WITH {_tier_sql_chain()}
+SELECT lead_id, LoanID, acquisition_cost,
+       CASE WHEN acquisition_cost >= 100 THEN '100+' WHEN acquisition_cost >= 50 THEN '50-100'
+            WHEN acquisition_cost >= 40 THEN '40-50' WHEN acquisition_cost >= 30 THEN '30-40'
+            WHEN acquisition_cost >= 20 THEN '20-30' WHEN acquisition_cost >= 10 THEN '10-20'
+            WHEN acquisition_cost >= 0 THEN '0-10' END AS cost_band
+FROM clean"""
+
+
+def tier_sql_chain() -> str:
+    """CTEs fact, clean, priced, ranked, seg, bounds and tiered, for SQL built on them."""
+    return _tier_sql_chain()

@@ -36,7 +36,7 @@ class BreakEven:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return extract.lead_fact(self.sources, self.params)
+        return extract.lead_fact(self.sources.preload(), self.params)
 
     @cached_property
     def clean(self) -> DataFrame:

@@ -38,7 +38,7 @@ def refresh_fact(spark: SparkSession, path: str, current: Sources, changed_payme
                 .select("lead_id").distinct())
     leads = current.leads.join(affected, current.leads["id"] == affected["lead_id"],
                                "left_semi")
-    restricted = Sources(**{**current.__dict__, "leads": leads})
+    restricted = current.replace(leads=leads)
     fresh = lead_fact(restricted, params)
     replace_keys(spark, path, fresh, affected, buckets)
     return spark.read.parquet(path).drop("lead_bucket")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,22 +44,49 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFra
     return df.select(*cols)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The nine operational tables, each conformed to its declared schema."""
-
-    leads: DataFrame
-    campaigns: DataFrame
-    applicants: DataFrame
-    lead_sales: DataFrame
-    responses: DataFrame
-    loans: DataFrame
-    payment_schedule: DataFrame
-    payments: DataFrame
-    lead_options: DataFrame
+    """The nine operational tables, each conformed to its declared schema.
+
+    Tables are opened on first use, so a job that needs only payments never
+    lists or reads the footers of the other eight.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **frames: DataFrame):
+        unknown = set(frames) - set(SOURCE_SCHEMAS)
+        if unknown:
+            raise ValueError(f"unknown source tables {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in SOURCE_SCHEMAS:
+            raise KeyError(name)
+        if name not in self._frames:
+            if self._loader is None:
+                raise KeyError(f"source table {name} was not supplied")
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        return self.table(name)
+
+    def preload(self, names: Iterable[str] | None = None) -> "Sources":
+        """Open several tables at once; each open reads a file footer in its own
+        small Spark job, and these run concurrently instead of one by one."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        todo = [n for n in (names or SOURCE_SCHEMAS) if n not in self._frames]
+        if self._loader is not None and len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                for name, df in zip(todo, pool.map(self._loader, todo)):
+                    self._frames[name] = df
+        return self
+
+    def replace(self, **frames: DataFrame) -> "Sources":
+        """The same tables with some replaced (for example a stream or a filter)."""
+        return Sources(self._loader, **{**self._frames, **frames})
 
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -70,8 +96,8 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
 
 
 def load_sources(spark: SparkSession, location: str, fmt: str = "parquet") -> Sources:
-    """Scan the nine operational tables stored under ``location``."""
-    return Sources(**{name: read_table(spark, location, name, fmt) for name in SOURCE_SCHEMAS})
+    """The nine operational tables stored under ``location``, opened on use."""
+    return Sources(lambda name: read_table(spark, location, name, fmt))
 
 
 def sources_from_frames(frames: dict[str, DataFrame]) -> Sources:

@@ -32,12 +32,48 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tierwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and read it back.
 
     Used before a result feeds several actions (counts, samples, the final
     write), so the upstream joins run once and a lost executor re-reads the
-    checkpoint instead of recomputing the whole extract.
+    stored files instead of recomputing the whole extract. One job writes the
+    data (an RDD checkpoint of an unpersisted plan would compute it twice),
+    and later reads prune columns and push filters into the files.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Grouped Pandas UDFs call helpers of this package on the executors. When the
+    package is not installed there, a zip of it is written to the shared folder
+    and added to every worker's path, as ``--py-files`` would.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _shipped:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark).rstrip('/')}/tierwise-{uuid.uuid4().hex[:12]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("install the tierwise package on the executors")
+    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tierwise", os.path.relpath(full, root)))
+    sc.addPyFile(local)
+    _shipped.add(app)
