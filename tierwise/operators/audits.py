@@ -155,3 +155,23 @@ SELECT CAST(date_trunc('month', l.originaldate) AS DATE) AS month, COUNT(*) AS o
        COUNT(*) FILTER (WHERE sold = 1 AND r.funded = 1) AS funded,
        COUNT(*) FILTER (WHERE sold = 1 AND r.fpd = 1) AS fpd
 FROM l LEFT JOIN r ON r.leadID = l.id GROUP BY 1"""
+
+
+def store_code_variants(leads: DataFrame) -> DataFrame:
+    """Per month of the original date and raw store code: leads whose code is not
+    one of the mapped codes exactly but becomes one after trimming blanks and
+    ignoring case, with the store type the exact mapping would have given it.
+    Sizes what the exact, case-sensitive store mapping sends to 'TEST'."""
+    from tierwise.functions.columns import STORE_TYPES
+
+    mapped = {code: label for codes, label in STORE_TYPES for code in codes}
+    folded = {code.lower(): label for code, label in mapped.items()}
+    norm = F.lower(F.trim(F.col("storeid")))
+    label = None
+    for code, lab in folded.items():
+        label = (F.when(norm == code, F.lit(lab)) if label is None
+                 else label.when(norm == code, F.lit(lab)))
+    deduped = leads.dropDuplicates(["id"]).filter(F.col("originaldate").isNotNull())
+    return (deduped.filter(~F.col("storeid").isin(*mapped) & label.isNotNull())
+            .groupBy(month_start("originaldate").alias("month"), "storeid")
+            .agg(F.count(F.lit(1)).alias("leads"), F.first(label).alias("near_store_type")))

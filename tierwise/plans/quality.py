@@ -39,3 +39,7 @@ def provider_cost_quantiles_approx(spark: SparkSession, source_dir: str) -> Data
 
 def distinct_leads_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.distinct_leads_approx(BreakEven(spark, source_dir).tiered())
+
+
+def store_code_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.store_code_variants(load_sources(spark, source_dir).leads)
