@@ -171,3 +171,35 @@ def test_grouped_ridge_and_stl_run_per_series(spark):
     for r in out:
         assert r["trend"] + r["seasonal"] + r["residual"] == pytest.approx(r["observed"])
         assert r["short_series"] is False
+
+
+def _loess_pointwise(y, span, degree, weights):
+    from tierwise.operators.stl import _loess_at
+
+    n = len(y)
+    out = np.empty(n)
+    if span >= n:
+        bounds = [(1, n)] * n
+    else:
+        half, left, right, bounds = (span + 1) // 2, 1, span, []
+        for i in range(1, n + 1):
+            if i > half and right != n:
+                left, right = left + 1, right + 1
+            bounds.append((left, right))
+    for i, (lo, hi) in enumerate(bounds, 1):
+        v = _loess_at(y, lo, hi, i, span, degree, weights)
+        out[i - 1] = y[i - 1] if v is None else v
+    return out
+
+
+@pytest.mark.parametrize("n,span", [(2, 7), (13, 7), (13, 25), (40, 13), (60, 89)])
+def test_vectorized_loess_equals_pointwise_fits(n, span):
+    from tierwise.operators.stl import _loess
+
+    rng = np.random.default_rng(n + span)
+    y = rng.normal(size=n)
+    w = rng.uniform(0, 1, size=n)
+    w[rng.integers(0, n)] = 0.0
+    for weights in (None, w):
+        np.testing.assert_allclose(_loess(y, span, 1, weights),
+                                   _loess_pointwise(y, span, 1, weights), atol=1e-12)

@@ -90,15 +90,20 @@ def _range_index(keys: Sequence[SortKey], splits: list[tuple]) -> Column:
 
 def exact_rank(df: DataFrame, keys: Sequence[SortKey], rank_col: str = "rank",
                rows_per_range: int = 2_000_000, samples_per_range: int = 64,
-               total: int | None = None, seed: int = 20240501) -> tuple[DataFrame, int]:
+               total: int | None = None, seed: int = 20240501,
+               max_ranges: int = 4096) -> tuple[DataFrame, int]:
     """Add ``rank_col`` = 1..n, the ordinal position of each row under ``keys``.
 
     Rows equal in every key get distinct, interchangeable ranks. ``df`` should
     be materialized (see ``storage.cut_lineage``): it is read by several
     actions. Returns the ranked frame and n.
+
+    Ranges hold about ``rows_per_range`` rows each (a window sort per task);
+    past ``max_ranges`` they grow instead, keeping the split search (depth
+    log2(ranges)) and the driver's sample of split keys bounded.
     """
     n = df.count() if total is None else total
-    ranges = max(1, math.ceil(n / rows_per_range))
+    ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
     splits: list[tuple] = []
     if ranges > 1:
         fraction = min(1.0, ranges * samples_per_range * 1.5 / n)

@@ -16,7 +16,7 @@ from tierwise.operators import drivers, planning, reports, seasonality
 from tierwise.operators.economics import PANEL_MEASURES, UNIT_ECONOMICS_COLUMNS
 from tierwise.plans.pipeline import BreakEven
 from tierwise.sources.files import write_month_partitions
-from tierwise.storage import new_table_path
+from tierwise.storage import cut_lineage, new_table_path
 
 REPORT_COLUMNS = ["tier", "month", *PANEL_MEASURES,
                   *[c for c in UNIT_ECONOMICS_COLUMNS
@@ -102,12 +102,17 @@ def margin_driver_report(spark: SparkSession, source_dir: str,
     panel = job.panel()
     volume = reports.lead_volume_panel(panel)
     lead_stl = seasonality.decompose(volume, ["tier"], "month", "leads", period=13)
-    orig_stl = seasonality.decompose(panel, ["tier"], "month", "originations", period=12)
+    # Each decomposition and fit is stored once and read by the later steps.
+    orig_stl = cut_lineage(
+        seasonality.decompose(panel, ["tier"], "month", "originations", period=12),
+        "origination_stl")
     rows = drivers.model_rows(panel, min_rows=job.params.min_model_rows)
     splines = seasonality.spline_basis(orig_stl, ["tier"])
     design = drivers.aligned_design(rows, splines)
-    ridge = drivers.margin_drivers(rows, alphas=job.params.ridge_alphas)
-    spline = drivers.seasonal_margin_drivers(design, alphas=job.params.ridge_alphas)
+    ridge = cut_lineage(drivers.margin_drivers(rows, alphas=job.params.ridge_alphas),
+                        "margin_drivers")
+    spline = cut_lineage(drivers.seasonal_margin_drivers(design, alphas=job.params.ridge_alphas),
+                         "seasonal_margin_drivers")
     tables = {
         "lead_volume_stl": lead_stl,
         "origination_stl": orig_stl,
