@@ -124,3 +124,26 @@ def test_default_quartiles(spark):
            for r in planning.default_quartiles(df).collect()}
     assert [got[("A", m)] for m in range(1, 6)] == ["Q1", "Q1", "Q2", "Q3", "Q4"]
     assert {got[("B", m)] for m in range(1, 4)} == {"Q0"}
+
+
+def test_group_payback_months(spark):
+    # (provider, tier, month, cost, net): P1 pays back in its third month across
+    # a gap year-end; P2 never does; the NULL provider is its own group and
+    # zero cost pays back at once.
+    rows = [("P1", "A", _month(11), 100.0, 20.0), ("P1", "A", _month(12), 50.0, 60.0),
+            ("P1", "A", _month(2, 2025), 10.0, 80.0), ("P1", "A", _month(3, 2025), 10.0, 0.0),
+            ("P2", "A", _month(1), 30.0, 10.0), ("P2", "A", _month(2), 30.0, 10.0),
+            (None, "B", _month(5), 0.0, 0.0)]
+    econ = spark.createDataFrame(
+        rows, "LeadProvider string, tier string, month date, cost double, net double")
+    got = {(r["LeadProvider"], r["tier"]): r for r in
+           economics.group_payback(econ, "LeadProvider").collect()}
+    p1 = got[("P1", "A")]
+    assert p1["first_month"] == _month(11) and p1["months_observed"] == 4
+    assert p1["payback_month"] == _month(2, 2025) and p1["months_to_payback"] == 4
+    assert p1["total_cost"] == 170.0 and p1["total_net"] == 160.0
+    p2 = got[("P2", "A")]
+    assert p2["payback_month"] is None and p2["months_to_payback"] is None
+    assert p2["ROI"] == pytest.approx(20.0 / 60.0)
+    free = got[(None, "B")]
+    assert free["months_to_payback"] == 1 and free["ROI"] == 0.0

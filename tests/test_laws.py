@@ -111,3 +111,34 @@ def test_month_partitions_rewrite_only_their_month(spark, path, tmp_path):
     back = spark.read.parquet(target)
     assert back.filter(F.col("month") == one).count() == 1
     assert back.filter(F.col("month") != one).count() == clean.filter(F.col("month") != one).count()
+
+
+def test_provider_payback_totals_equal_provider_economics(spark, path):
+    econ = breakeven.provider_economics(spark, path).groupBy("LeadProvider", "tier").agg(
+        F.sum("cost").alias("total_cost"), F.sum("net").alias("total_net"),
+        F.count("month").alias("months_observed"))
+    cols = ["LeadProvider", "tier", "total_cost", "total_net", "months_observed"]
+    payback = breakeven.provider_payback(spark, path)
+    assert _bag(payback, cols) == _bag(econ, cols)
+    for r in payback.filter(F.col("payback_month").isNotNull()).collect():
+        assert 1 <= r["months_to_payback"] and r["first_month"] <= r["payback_month"]
+
+
+def test_affiliate_fits_equal_one_group_fits(spark):
+    from tierwise.operators import drivers, economics
+
+    # Few affiliate series reach five complete months below sf0.1.
+    path = data_dir("sf0.1")
+    job = BreakEven(spark, path)
+    unit = economics.conversion_trend(
+        economics.unit_economics(economics.tier_month(job.tiered(), by=["affiliateID"])),
+        by=["affiliateID"])
+    fits = models.affiliate_margin_drivers(spark, path)
+    got = fits.collect()
+    assert got, "expected at least one affiliate and tier with enough months"
+    cols = ["tier", "n_rows", "alpha", "R2_ridge", "ridge_coef_d_originations"]
+    for aff in sorted({r["affiliateID"] for r in got if r["affiliateID"] is not None})[:2]:
+        one = unit.filter(F.col("affiliateID") == aff).drop("affiliateID")
+        rows = drivers.model_rows(one, min_rows=job.params.min_model_rows)
+        alone = drivers.margin_drivers(rows, alphas=job.params.ridge_alphas)
+        assert _bag(fits.filter(F.col("affiliateID") == aff), cols) == _bag(alone, cols)

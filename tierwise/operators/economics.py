@@ -140,6 +140,38 @@ def group_economics(tiered: DataFrame, group: str, posted_cost: bool = False) ->
         safe_div(be_orig, conv).alias("break_even_leads"))
 
 
+def group_payback(group_econ: DataFrame, group: str) -> DataFrame:
+    """Per (group, tier): how many calendar months of buying leads it takes
+    until cumulative net cash covers cumulative lead cost.
+
+    ``group_econ`` holds one row per (group, tier, month) with ``cost`` and
+    ``net`` (see ``group_economics``). The running sums are a window over each
+    (group, tier) series, which has one row per month, so a group holding a
+    third of all leads is still only a few rows here. ``payback_month`` is the
+    first month whose running net reaches the running cost, and
+    ``months_to_payback`` counts months from the series' first month through
+    it; both are NULL when the series never pays back.
+    """
+    series = Window.partitionBy(group, "tier").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    running = group_econ.select(
+        group, "tier", "month", "cost", "net",
+        F.sum("cost").over(series).alias("cum_cost"),
+        F.sum("net").over(series).alias("cum_net"))
+    paid = F.col("cum_net") >= F.col("cum_cost")
+    out = running.groupBy(group, "tier").agg(
+        F.min("month").alias("first_month"),
+        F.count("month").alias("months_observed"),
+        F.sum("cost").alias("total_cost"),
+        F.sum("net").alias("total_net"),
+        F.min(F.when(paid, F.col("month"))).alias("payback_month"))
+    span = ((F.year("payback_month") - F.year("first_month")) * 12
+            + F.month("payback_month") - F.month("first_month") + 1)
+    return out.select(group, "tier", "first_month", "months_observed", "total_cost",
+                      "total_net", safe_div("total_net", "total_cost").alias("ROI"),
+                      "payback_month", span.cast("int").alias("months_to_payback"))
+
+
 def loaded_unit_economics(tiered: DataFrame, cost_columns: Sequence[str],
                           by: Sequence[str] = ()) -> DataFrame:
     """Unit economics with further per-lead variable costs (such as underwriting
@@ -249,3 +281,27 @@ FROM g"""
 PROVIDER_ECONOMICS_SQL = _group_sql("LeadProvider", False)
 CAMPAIGN_ECONOMICS_SQL = _group_sql("campaign", True)
 AFFILIATE_ECONOMICS_SQL = _group_sql("affiliateID", False)
+
+
+def _payback_sql(group: str) -> str:
+    return f"""WITH ge AS ({_group_sql(group, False)}),
+running AS (
+  SELECT {group}, tier, month, cost, net,
+         SUM(cost) OVER (PARTITION BY {group}, tier ORDER BY month
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_cost,
+         SUM(net) OVER (PARTITION BY {group}, tier ORDER BY month
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_net
+  FROM ge),
+agg AS (
+  SELECT {group}, tier, MIN(month) AS first_month, COUNT(month) AS months_observed,
+         SUM(cost) AS total_cost, SUM(net) AS total_net,
+         MIN(CASE WHEN cum_net >= cum_cost THEN month END) AS payback_month
+  FROM running GROUP BY {group}, tier)
+SELECT {group}, tier, first_month, months_observed, total_cost, total_net,
+       {_safe('total_net', 'total_cost')} AS ROI, payback_month,
+       CAST((year(payback_month) - year(first_month)) * 12
+            + month(payback_month) - month(first_month) + 1 AS INTEGER) AS months_to_payback
+FROM agg"""
+
+
+PROVIDER_PAYBACK_SQL = _payback_sql("LeadProvider")

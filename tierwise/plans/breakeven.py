@@ -114,3 +114,9 @@ def segment_economics(spark: SparkSession, source_dir: str) -> DataFrame:
     return BreakEven(spark, source_dir).segment_panels.select(
         "segment", "tier", "month", "leads", "originations", "cost", "conversion_rate",
         "net_margin_per_loan", "ROI", "break_even_leads", "break_even_conversion")
+
+
+def provider_payback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months until each provider's leads in a tier pay back their cost."""
+    return economics.group_payback(_group_economics(spark, source_dir, "LeadProvider"),
+                                   "LeadProvider")

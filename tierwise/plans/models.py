@@ -84,20 +84,31 @@ def segment_margin_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return drivers.margin_drivers(rows, ["segment"], alphas=job.params.ridge_alphas)
 
 
-def _provider_unit(job: BreakEven) -> DataFrame:
-    """Unit economics of every (provider, tier, month) of the chosen segment."""
-    panel = economics.tier_month(job.tiered(), by=["LeadProvider"])
+def _group_unit(job: BreakEven, group: str) -> DataFrame:
+    """Unit economics of every (group, tier, month) of the chosen segment."""
+    panel = economics.tier_month(job.tiered(), by=[group])
     unit = economics.unit_economics(panel)
-    return cut_lineage(economics.conversion_trend(unit, by=["LeadProvider"]))
+    return cut_lineage(economics.conversion_trend(unit, by=[group]))
 
 
 def provider_origination_stl(spark: SparkSession, source_dir: str) -> DataFrame:
-    unit = _provider_unit(BreakEven(spark, source_dir))
+    unit = _group_unit(BreakEven(spark, source_dir), "LeadProvider")
     return _origination_stl(unit, ["LeadProvider", "tier"], min_rows=3).select(
         "LeadProvider", "tier", *STL_COLUMNS)
 
 
 def provider_margin_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     job = BreakEven(spark, source_dir)
-    rows = drivers.model_rows(_provider_unit(job), ["LeadProvider"], job.params.min_model_rows)
+    rows = drivers.model_rows(_group_unit(job, "LeadProvider"), ["LeadProvider"],
+                              job.params.min_model_rows)
     return drivers.margin_drivers(rows, ["LeadProvider"], alphas=job.params.ridge_alphas)
+
+
+def affiliate_margin_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The margin-driver ridge model per affiliate and tier: which suppliers'
+    margins move with their volume. One affiliate may deliver a large share of
+    leads; its panel is still one row per tier and month, so each fit is small."""
+    job = BreakEven(spark, source_dir)
+    rows = drivers.model_rows(_group_unit(job, "affiliateID"), ["affiliateID"],
+                              job.params.min_model_rows)
+    return drivers.margin_drivers(rows, ["affiliateID"], alphas=job.params.ridge_alphas)
