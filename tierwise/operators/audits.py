@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions import month_start
-from tierwise.operators.extract import first_payment_defaults
+from tierwise.operators.extract import first_payment_defaults, loan_key, salted_loan_key
 from tierwise.params import DEFAULT, Params
 from tierwise.sources.schemas import SOURCE_KEYS, SOURCE_PARENTS, SOURCE_SCHEMAS
 from tierwise.sources.tables import Sources, conform
@@ -35,10 +35,14 @@ def _table_audit(src: Sources, name: str) -> DataFrame:
     else:
         child_col, parent_table, parent_key = parent
         parents = src.table(parent_table).select(F.col(parent_key).alias("_pk")).distinct()
-        missing = (df.filter(F.col(child_col).isNotNull())
-                   .join(parents, F.col(child_col) == F.col("_pk"), "left_anti"))
-        orphans = missing.agg(F.count(F.lit(1)).alias("orphans")).select(
-            F.lit(name).alias("table_name"), "orphans")
+        # Rows per child key first (combined on the map side), so a key held by
+        # a third of the rows is one row in the anti join, not a skewed task.
+        per_key = (df.filter(F.col(child_col).isNotNull())
+                   .groupBy(child_col).agg(F.count(F.lit(1)).alias("_n")))
+        missing = per_key.join(parents, F.col(child_col) == F.col("_pk"), "left_anti")
+        orphans = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")
+                              .alias("orphans")).select(F.lit(name).alias("table_name"),
+                                                        "orphans")
     return stats.join(orphans, "table_name")
 
 
@@ -61,10 +65,14 @@ def lead_funnel_monthly(src: Sources, params: Params = DEFAULT) -> DataFrame:
                                 F.max(F.when(F.col("leadsold") == 1, 1).otherwise(0))
                                 .alias("sold")))
     loans = first_payment_defaults(src.loans, src.payment_schedule, params).select(
-        F.col("loan_id"), F.lit(1).alias("has_loan"), "is_originated",
+        loan_key(F.col("loan_id")).alias("_l_key"), F.lit(1).alias("has_loan"),
+        "is_originated",
         (F.col("is_originated") * F.col("first_payment_default")).alias("funded_fpd"))
+    # Accepted responses without a loan (NULL LoanID) spread over many
+    # partitions through the salted key.
     accepted = (src.responses.filter(F.col("Status") == "Accepted")
-                .join(loans, F.col("LoanID") == F.col("loan_id"), "left")
+                .withColumn("_r_key", salted_loan_key(F.col("LoanID"), F.col("leadID")))
+                .join(loans, F.col("_r_key") == F.col("_l_key"), "left")
                 .groupBy("leadID").agg(
                     F.lit(1).alias("accepted"),
                     F.coalesce(F.max("has_loan"), F.lit(0)).alias("with_loan"),
@@ -175,3 +183,29 @@ def store_code_variants(leads: DataFrame) -> DataFrame:
     return (deduped.filter(~F.col("storeid").isin(*mapped) & label.isNotNull())
             .groupBy(month_start("originaldate").alias("month"), "storeid")
             .agg(F.count(F.lit(1)).alias("leads"), F.first(label).alias("near_store_type")))
+
+
+def _table_audit_sql(name: str) -> str:
+    cols = ", ".join(SOURCE_SCHEMAS[name].fieldNames())
+    keys = SOURCE_KEYS[name]
+    key_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    key_set = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    parent = SOURCE_PARENTS[name]
+    if parent is None:
+        orphans = "0"
+    else:
+        child, parent_table, parent_key = parent
+        orphans = (f"(SELECT COUNT(*) FROM {name} c WHERE c.{child} IS NOT NULL AND NOT EXISTS "
+                   f"(SELECT 1 FROM {parent_table} p WHERE p.{parent_key} = c.{child}))")
+    return f"""SELECT '{name}' AS table_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE {key_null}) AS null_keys,
+       COUNT(*) - COUNT(*) FILTER (WHERE {key_null})
+         - (SELECT COUNT(*) FROM (SELECT DISTINCT {", ".join(keys)} FROM {name}
+                                  WHERE {key_set})) AS repeated_keys,
+       COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT {cols} FROM {name})) AS exact_repeats,
+       {orphans} AS orphans
+FROM {name}"""
+
+
+# Reference SQL (DuckDB dialect) of the key audit, one SELECT per source table.
+SOURCE_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_table_audit_sql(n) for n in SOURCE_SCHEMAS)
