@@ -78,7 +78,7 @@ def test_ranges_rank_equals_global_window_under_heavy_tie(spark):
     data = [(i, rnd.choice([None, 1, 2]), c, 0, "LEAD_GEN", None, None)
             for i, c in zip(ids, costs)]
     df = spark.createDataFrame(data, SCHEMA)
-    ranked, n = exact_rank(df, COST_ORDER, "r", rows_per_range=200, samples_per_range=16)
+    ranked, n = exact_rank(df, COST_ORDER, "r", rows_per_range=200)
     assert n == len(costs)
     w = Window.orderBy(*[k.order() for k in COST_ORDER])
     ref = df.withColumn("ref", F.row_number().over(w))
@@ -90,6 +90,22 @@ def test_ranges_rank_equals_global_window_under_heavy_tie(spark):
 def test_rank_handles_descending_and_nulls_last(spark):
     df = spark.createDataFrame([(1, None), (2, 3), (3, 1), (4, None), (5, 2)], "a int, b int")
     keys = [SortKey("b", ascending=False, nulls_first=False), SortKey("a")]
-    ranked, _ = exact_rank(df, keys, "r", rows_per_range=2, samples_per_range=4)
+    ranked, _ = exact_rank(df, keys, "r", rows_per_range=2)
     got = [r["a"] for r in ranked.orderBy("r").collect()]
     assert got == [2, 5, 3, 1, 4]
+
+
+def test_rank_spreads_identical_copies(spark):
+    # A third of the rows are copies of one row: equal in every key.
+    copies = [(7, 3, 25.0)] * 300
+    others = [(i, None if i % 5 == 0 else i, float(i % 11)) for i in range(1, 601)]
+    df = spark.createDataFrame(copies + others,
+                               "lead_id bigint, LoanID bigint, acquisition_cost double")
+    ranked, n = exact_rank(df, COST_ORDER, "r", rows_per_range=50)
+    rows = ranked.collect()
+    assert n == 900 and sorted(r["r"] for r in rows) == list(range(1, 901))
+    w = Window.orderBy(*[k.order() for k in COST_ORDER])
+    ref = df.withColumn("ref", F.row_number().over(w))
+    got = sorted((r["lead_id"], r["LoanID"], r["r"]) for r in rows)
+    want = sorted((r["lead_id"], r["LoanID"], r["ref"]) for r in ref.collect())
+    assert got == want

@@ -1,12 +1,16 @@
 """Exact global ordinal rank without a single-partition window.
 
 A window with no partition key sorts every row in one task. Instead the rows
-are cut into contiguous ranges of the full sort key by split points taken from
-a sample, each range is counted, and each row's rank is the number of rows in
-earlier ranges plus its row number within its own range. Splitting on the whole
-key, not on its first column, keeps a very common first value (a popular
-price) from landing in one task. Driver traffic is bounded: a sample of at most
-``samples_per_range`` rows per range, and one count per range.
+are range-partitioned on the full sort key by Spark's range exchange (bounds
+from a bounded sample, found per row by binary search in the JVM), sorted
+within each range, and stored with their range and position in it. Each row's
+rank is then the number of rows in earlier ranges plus its position: one
+shuffle and one sort, and the stored positions keep every later action
+consistent.
+
+The key ends with the row's id in the stored input, so every key is unique:
+a very common price, or many identical copies of one row, still spread over
+as many ranges as their number needs.
 """
 
 from __future__ import annotations
@@ -15,9 +19,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.storage import cut_lineage
+
+# monotonically_increasing_id keeps the partition index above this bit.
+_POSITION_BITS = 33
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -33,101 +42,40 @@ class SortKey:
             return c.asc_nulls_first() if self.nulls_first else c.asc_nulls_last()
         return c.desc_nulls_first() if self.nulls_first else c.desc_nulls_last()
 
-    def sort_value(self, v):
-        """Python sort key reproducing the Spark ordering of one value."""
-        null_rank = 0 if self.nulls_first else 2
-        if v is None:
-            return (null_rank, 0)
-        return (1, v if self.ascending else _Reverse(v))
-
-
-class _Reverse:
-    __slots__ = ("v",)
-
-    def __init__(self, v):
-        self.v = v
-
-    def __lt__(self, other):
-        return self.v > other.v
-
-    def __eq__(self, other):
-        return self.v == other.v
-
-
-def _compare_after(keys: Sequence[SortKey], split: tuple) -> Column:
-    """True when a row sorts strictly after the split point."""
-    expr = F.lit(False)
-    # Lexicographic comparison built from the last key backwards.
-    for key, value in reversed(list(zip(keys, split))):
-        c = F.col(key.name)
-        if value is None:
-            # Rows after NULL: non-NULL when NULLs go first; none when they go last.
-            after = c.isNotNull() if key.nulls_first else F.lit(False)
-            equal = c.isNull()
-        else:
-            lit = F.lit(value)
-            beyond = (c > lit) if key.ascending else (c < lit)
-            after = (F.coalesce(beyond, F.lit(False)) if key.nulls_first
-                     else F.coalesce(beyond, F.lit(True)))
-            equal = F.coalesce(c == lit, F.lit(False))
-        expr = after | (equal & expr)
-    return expr
-
-
-def _range_index(keys: Sequence[SortKey], splits: list[tuple]) -> Column:
-    """Index of the contiguous key range a row falls in, by binary search over the
-    sorted split points: depth log2(ranges), evaluated inside generated code."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_compare_after(keys, splits[mid]), search(mid + 1, hi)).otherwise(
-            search(lo, mid))
-
-    return search(0, len(splits))
-
 
 def exact_rank(df: DataFrame, keys: Sequence[SortKey], rank_col: str = "rank",
-               rows_per_range: int = 2_000_000, samples_per_range: int = 64,
-               total: int | None = None, seed: int = 20240501,
-               max_ranges: int = 4096) -> tuple[DataFrame, int]:
+               rows_per_range: int = 2_000_000, total: int | None = None,
+               max_ranges: int = 16384) -> tuple[DataFrame, int]:
     """Add ``rank_col`` = 1..n, the ordinal position of each row under ``keys``.
 
     Rows equal in every key get distinct, interchangeable ranks. ``df`` should
-    be materialized (see ``storage.cut_lineage``): it is read by several
-    actions. Returns the ranked frame and n.
+    be stored (see ``storage.cut_lineage``) so its row ids are the same on
+    every read. Returns the ranked frame, itself stored, and n.
 
-    Ranges hold about ``rows_per_range`` rows each (a window sort per task);
-    past ``max_ranges`` they grow instead, keeping the split search (depth
-    log2(ranges)) and the driver's sample of split keys bounded.
+    Ranges hold about ``rows_per_range`` rows each (one external sort per
+    task); past ``max_ranges`` they grow instead, which bounds the range
+    exchange's sample and the per-range offsets broadcast to every task.
     """
     n = df.count() if total is None else total
     ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
-    splits: list[tuple] = []
-    if ranges > 1:
-        fraction = min(1.0, ranges * samples_per_range * 1.5 / n)
-        names = [k.name for k in keys]
-        sample = [tuple(r) for r in df.select(*names).sample(False, fraction, seed).collect()]
-        sample.sort(key=lambda t: tuple(k.sort_value(v) for k, v in zip(keys, t)))
-        step = len(sample) / ranges
-        seen = set()
-        for i in range(1, ranges):
-            point = sample[min(len(sample) - 1, int(i * step))]
-            if point not in seen:
-                seen.add(point)
-                splits.append(point)
-    bucket = _range_index(keys, splits) if splits else F.lit(0)
-    bucketed = df.withColumn("_range", bucket)
-    offsets = [0] * (len(splits) + 1)
-    if splits:
-        counts = dict(bucketed.groupBy("_range").count().collect())
-        running = 0
-        for i in range(len(offsets)):
-            offsets[i] = running
-            running += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                          F.col("_range") + 1)
-    w = Window.partitionBy("_range").orderBy(*[k.order() for k in keys])
-    ranked = bucketed.withColumn(rank_col, offset + F.row_number().over(w)).drop("_range")
+    order = [k.order() for k in keys] + [F.col("_tie").asc()]
+    placed = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(ranges, *order)
+              .sortWithinPartitions(*order)
+              .withColumn("_range", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .drop("_tie"))
+    stored = cut_lineage(placed, "ranked")
+    counts = dict(stored.groupBy("_range").count().collect())
+    offsets, running = [], 0
+    for i in range(ranges):
+        offsets.append((i, running))
+        running += counts.get(i, 0)
+    spark = df.sparkSession
+    # At most max_ranges rows: a checked bound, so broadcasting it is safe.
+    offset_table = spark.createDataFrame(offsets, "_range int, _offset bigint")
+    position = F.col("_pos") - F.shiftleft(F.col("_range").cast("bigint"), _POSITION_BITS)
+    ranked = (stored.join(F.broadcast(offset_table), "_range")
+              .withColumn(rank_col, F.col("_offset") + position + 1)
+              .drop("_range", "_pos", "_offset"))
     return ranked, n
