@@ -115,14 +115,17 @@ def tiered_leads(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Attach decile bounds, the text tier label and ``fpd_funded`` to segment rows.
 
     Bounds are computed from the same rows (per ``by`` group, e.g. segment) and
-    joined back by decile. They hold at most deciles + 1 rows per group, so the
-    join broadcasts them. Deciles whose rounded bounds coincide share a label;
+    joined back by decile. They hold at most deciles + 1 rows per group: with
+    no group or per segment (five groups) that is a fixed bound and the join
+    broadcasts them; for any other grouping Spark chooses the join from the
+    measured size. Deciles whose rounded bounds coincide share a label;
     a NULL cost has the label ``nan – nan``.
     """
     bounds = decile_bounds(rows, by).drop("rows")
     keys = [*by, "tier_decile_rank"]
+    bounded = set(by) <= {"segment"}
     # A NULL decile finds no bounds, which equals its own (NULL) bounds.
-    joined = rows.join(F.broadcast(bounds), on=keys, how="left")
+    joined = rows.join(F.broadcast(bounds) if bounded else bounds, on=keys, how="left")
     return (joined
             .withColumn("tier", tier_label("decile_min", "decile_max"))
             .withColumn("fpd_funded", F.coalesce(F.col("fundedAmount"), F.lit(0.0))
