@@ -142,3 +142,15 @@ def test_affiliate_fits_equal_one_group_fits(spark):
         rows = drivers.model_rows(one, min_rows=job.params.min_model_rows)
         alone = drivers.margin_drivers(rows, alphas=job.params.ridge_alphas)
         assert _bag(fits.filter(F.col("affiliateID") == aff), cols) == _bag(alone, cols)
+
+
+def test_funnel_loan_join_hashes_salted_key(spark, path):
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        funnel = quality.lead_funnel_monthly(spark, path)
+        plan = funnel._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "hashpartitioning(_r_key" in plan
+    assert "hashpartitioning(LoanID" not in plan
