@@ -60,14 +60,28 @@ def read_lead_csv(spark: SparkSession, paths: str | Sequence[str],
     return raw.select(*cols).filter(F.col(date_col).isNotNull())
 
 
+def clustered(df: DataFrame, col: str) -> DataFrame:
+    """Rows clustered by ``col`` for a write partitioned by it, each value
+    spread over as many tasks as its size needs.
+
+    Range partitioning on (``col``, a hash of the whole row) gives every task
+    a contiguous slice, so a task writes files for one or two values only, and
+    a value holding a third of all rows is cut across many tasks instead of
+    the single task a hash repartition on ``col`` would give it.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartitionByRange(F.col(col), row_hash)
+
+
 def write_month_partitions(df: DataFrame, path: str, month_col: str = "month") -> None:
     """Write ``df`` partitioned by month, replacing only the months it contains.
 
     Dynamic partition overwrite: rewriting one month replaces that month's
     folder and leaves the others; rerunning the same job yields the same table.
-    Rows are clustered by month first so each task writes few files.
+    Rows are clustered by month first (see ``clustered``) so each task writes
+    few files and no month waits on one task.
     """
-    (df.repartition(month_col).write.mode("overwrite")
+    (clustered(df, month_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(path))
 
 
@@ -80,8 +94,8 @@ def write_fact_buckets(fact: DataFrame, path: str, buckets: int,
                        key: str = "lead_id") -> None:
     """Store the fact partitioned by lead bucket so a refresh can replace only
     the buckets holding changed leads."""
-    (fact.withColumn("lead_bucket", lead_bucket(F.col(key), buckets))
-     .repartition("lead_bucket").write.mode("overwrite")
+    (clustered(fact.withColumn("lead_bucket", lead_bucket(F.col(key), buckets)), "lead_bucket")
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("lead_bucket").parquet(path))
 
 
@@ -105,5 +119,5 @@ def replace_keys(spark: SparkSession, path: str, fresh: DataFrame, keys: DataFra
     new = fresh.withColumn("lead_bucket", lead_bucket(F.col(key), buckets))
     cols = [c for c in stored.columns]
     merged = cut_lineage(kept.select(*cols).unionByName(new.select(*cols)))
-    (merged.repartition("lead_bucket").write.mode("overwrite")
+    (clustered(merged, "lead_bucket").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("lead_bucket").parquet(path))
