@@ -27,8 +27,13 @@ REPORT_COLUMNS.insert(REPORT_COLUMNS.index("net_margin_per_loan"), "conversion_t
 
 
 def write_fact_table(fact: DataFrame, path: str) -> DataFrame:
-    """Store the fact, sorted by lead id descending (a range-partitioned sort)."""
-    fact.orderBy(F.col("lead_id").desc()).write.mode("overwrite").parquet(path)
+    """Store the fact, sorted by lead id descending (a range-partitioned sort).
+
+    A row hash breaks ties, so the many rows of one lead (repeated child rows
+    multiply them) can span several tasks instead of one.
+    """
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns])
+    fact.orderBy(F.col("lead_id").desc(), row_hash).write.mode("overwrite").parquet(path)
     return fact.sparkSession.read.parquet(path)
 
 
