@@ -23,6 +23,8 @@ from tierwise.storage import cut_lineage
 
 N_WORDS = 5
 PERCENT = 80
+HUBS = 3
+OPEN_PAIRS = 16
 SETS = "doc_id long, n_shingles long, digest_a long, digest_b long, tokens array<long>, n_prefix int"
 
 
@@ -164,33 +166,38 @@ def _labelled(postings: DataFrame, links: DataFrame) -> DataFrame:
 def _open_tokens(postings: DataFrame) -> DataFrame:
     """Prefix n-grams that meet documents not yet linked, with the pairs still open."""
     each = postings.groupBy("token", "label").agg(F.count("*").alias("m"))
-    return (each.groupBy("token").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"))
+    return (each.groupBy("token").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"),
+                                      F.max(F.struct("m", "label")).getField("label").alias("main"))
             .withColumn("pairs", (F.col("m") * F.col("m") - F.col("same")) / 2).filter("pairs > 0"))
 
 
 def link_similar(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (``a``, ``b``) that join all similar documents of ``sets`` into components.
 
-    Rounds first compare each document with one other that it meets often, the same
-    one for a whole family of near copies, so a family costs as many pairs as it has
-    members. Once the pairs left between unlinked documents are fewer than the prefix
-    n-grams, or a round links nothing more, all of them are compared. So no similar
-    pair is missed, and pairs inside a known component are never built.
+    Rounds first compare each document with up to HUBS others that it meets often,
+    the same ones for a whole family of near copies, so a family costs as many pairs as
+    it has members. Once the meetings of unlinked documents number at most OPEN_PAIRS
+    for each prefix n-gram still in play, or a round has settled less than a quarter
+    of them, all that are left are compared. So no similar pair is missed, and pairs inside a known component are
+    never built.
     """
     postings = cut_lineage(_postings(sets).withColumn("label", F.col("doc_id")), "postings")
-    links = tried = None
+    links = tried = before = None
     turn = 0
     while True:
         tokens = cut_lineage(_open_tokens(postings), "tokens")
         left, size = tokens.agg(F.sum("pairs"), F.sum("m")).first()
         if not left:
             break
-        alive = postings.join(tokens.select("token"), "token")
-        closing = left <= size or (turn and not fresh)
+        alive = postings.join(tokens.select("token", "main"), "token")
+        closing = turn > 0 and (left <= OPEN_PAIRS * size or left > 0.75 * before)
+        before = left
         if closing:
-            one, two = _side(alive, 1), _side(alive, 2)
-            pairs = (one.join(two, "token").filter("label1 != label2 and d1 < d2")
-                     .filter(_possible(percent)).select("d1", "d2").distinct())
+            # One side leaves out each n-gram's largest component, so no pair in it is built.
+            one, two = _side(alive.filter("label != main"), 1), _side(alive, 2).join(tokens.select("token", "main"), "token")
+            pairs = (one.join(two, "token").filter("label1 != label2 and (label2 = main or d1 < d2)")
+                     .filter(_possible(percent))
+                     .select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct())
         else:
             order = F.struct(F.xxhash64("label", F.lit(turn)).alias("k"), F.col("doc_id").alias("d"),
                              "n", "p", "r", "high", "low", "label")
@@ -200,7 +207,7 @@ def link_similar(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
             met = (_side(alive, 1).join(hubs, "token").filter("label1 != label2")
                    .filter(_possible(percent)).groupBy("d1", "d2").agg(F.count("*").alias("times")))
             best = Window.partitionBy("d1").orderBy(F.desc("times"), "d2")
-            pairs = (met.withColumn("k", F.row_number().over(best)).filter("k = 1")
+            pairs = (met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= HUBS)
                      .select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["d1", "d2"], "left_anti")
