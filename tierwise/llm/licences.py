@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CONTEXT = 9
+CONTEXT = 12
 
 
 class Rule(NamedTuple):
@@ -66,7 +66,7 @@ SENTENCES = [
     Rule("apache-2.0", "limitations", r"permissions and", r"under the license", 0.8),
     Rule("gpl", "redistribute", r"free software you can", r"it and or modify it", 0.9),
     Rule("zlib", "warranty", r"without any express or implied", r"in no event will the authors", 0.9),
-    Rule("unlicense", "encumbered", r"free and un", r"software released into the public domain", 1.0),
+    Rule("unlicense", "unencumbered", r"free and", r"software released into the public domain", 1.0),
     Rule("public-domain", "domain", r"(?:in|into|to) the public", r"", 0.6),
     Rule("proprietary", "reserved", r"all rights", r"", 0.4),
 ]
@@ -147,11 +147,11 @@ def scan_licences(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
     context = f"""transform(anchors, x -> struct(x.at as at, rules[x.word] as rules,
         array_join(slice(list, greatest(1, x.at + 1 - {CONTEXT}), least(x.at, {CONTEXT})), ' ') as before,
         array_join(slice(list, x.at + 2, {CONTEXT}), ' ') as after))"""
-    matched = f"""filter(transform(context, x -> transform(slice(filter(x.rules, r ->
+    matched = f"""filter(transform(context, x -> get(transform(slice(filter(x.rules, r ->
         x.before rlike r.before and x.after rlike r.after), 1, 1), r -> struct(x.at as at, r.label as label,
         cast(x.at - {_words_in("regexp_extract(x.before, r.before, 1)")} as long) as first,
         cast(x.at + {_words_in("regexp_extract(x.after, r.after, 1)")} as long) as last,
-        r.strength as strength))[0]), d -> d is not null)"""
+        r.strength as strength)), 0)), d -> d is not null)"""
     # A detection that holds another one's words has its keyword at most CONTEXT words away.
     inside = f"""filter(transform(matched, (d, i) -> if(exists(slice(matched, greatest(1, i + 1 - {2 * CONTEXT}), {4 * CONTEXT + 1}), e ->
         e.first <= d.first and e.last >= d.last and (e.last - e.first > d.last - d.first)), null, d)), d -> d is not null)"""

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -112,63 +113,61 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     Documents are in ascending order of doc_id, a null id first; each one's ids end with
     ``end_id``, so a null or empty text has that one only. ``tokenizer`` is the path of a
     tokenizer file on the driver, by default in the folder named by TOKENIZER_DIR.
-    ``folder`` is a new folder that all executors reach. A part is first coded and
-    stored as a row of binaries; once all parts' sizes are known, prefix sums give their
-    bases and each part's files are written in one piece, so a lost executor leaves
-    nothing half-written that a second try would not replace. Returns part, base, n_docs,
-    n_ids and doc_ids (the documents' ids in order).
+    ``folder`` is a new folder that all executors reach. Each task writes its pieces' ids
+    as it codes them. Once all sizes are known, prefix sums give the bases, and the
+    offsets follow. A file's name and content depend on the documents alone, so a task
+    that runs again after losing its executor writes the same files. Returns part, base,
+    n_docs, n_ids and doc_ids (the documents' ids in order).
     """
     spark = docs.sparkSession
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     spark.sparkContext.addFile(path)
-    name = os.path.basename(path)
+    model = os.path.basename(path)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, -(-size // part_bytes))
+    store, root = _store(folder)
+    store.create_dir(root, recursive=True)
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(name)
+    def write_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model)
+        store, root = _store(folder)
         for k, batch in enumerate(small_batches(batches, "text", 2 << 20)):
             ids, counts = encoder.encode([t or "" for t in batch.column(1).to_pylist()], end_id)
-            yield pa.record_batch([batch.column(2).slice(0, 1), pa.array([k], pa.int32()),
+            part = batch.column(2)[0].as_py()
+            with store.open_output_stream(f"{root}/{part:06d}-{k:06d}.ids") as out:
+                out.write(ids.tobytes())
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([k], pa.int32()),
+                                   pa.array([len(ids)], pa.int64()),
                                    pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
-                                   pa.array([counts.tolist()], pa.list_(pa.int64())),
-                                   pa.array([ids.tobytes()], pa.binary())],
-                                  names=["part", "piece", "doc_ids", "counts", "ids"])
+                                   pa.array([counts.tolist()], pa.list_(pa.int64()))],
+                                  names=["part", "piece", "n_ids", "doc_ids", "counts"])
 
     coded = cut_lineage(
-        texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+        texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
-        .mapInArrow(code, "part int, piece int, doc_ids array<long>, counts array<long>, ids binary"), "coded")
-    sizes = coded.select("part", "piece", (F.octet_length("ids") / 4).cast("long").alias("n"))
+        .mapInArrow(write_ids, "part int, piece int, n_ids long, doc_ids array<long>, counts array<long>"), "coded")
     # Parts are few, one for each PART_BYTES of text; pieces are summed within their part.
     parts_before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     pieces_before = Window.partitionBy("part").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = (sizes.groupBy("part").agg(F.sum("n").alias("total"))
+    firsts = (coded.groupBy("part").agg(F.sum("n_ids").alias("total"))
               .select("part", F.coalesce(F.sum("total").over(parts_before), F.lit(0)).alias("first")))
-    bases = sizes.join(firsts, "part").withColumn(
-        "base", F.col("first") + F.coalesce(F.sum("n").over(pieces_before), F.lit(0)))
-    store, root = _store(folder)
-    store.create_dir(root, recursive=True)
+    placed = coded.join(firsts, "part").withColumn(
+        "base", F.col("first") + F.coalesce(F.sum("n_ids").over(pieces_before), F.lit(0)))
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
         for batch in batches:
-            for row in batch.to_pylist():
-                name = f"{root}/{row['part']:06d}-{row['piece']:06d}"
-                offsets = row["base"] + np.concatenate([[0], np.cumsum(row["counts"])])
-                for kind, data in (("ids", row["ids"]), ("offsets", offsets.astype("<u8").tobytes())):
-                    with store.open_output_stream(f"{name}.{kind}") as out:
-                        out.write(data)
-                yield pa.record_batch([[os.path.basename(name)], pa.array([row["base"]], pa.int64()),
-                                       pa.array([len(row["counts"])], pa.int64()),
-                                       pa.array([len(row["ids"]) // 4], pa.int64()),
-                                       pa.array([row["doc_ids"]], pa.list_(pa.int64()))],
-                                      names=["part", "base", "n_docs", "n_ids", "doc_ids"])
-
-    placed = coded.join(bases.select("part", "piece", "base"), ["part", "piece"])
-    return cut_lineage(placed.mapInArrow(
-        write, "part string, base long, n_docs long, n_ids long, doc_ids array<long>"), "parts")
+            names = [f"{p:06d}-{k:06d}" for p, k in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            for name, base, counts in zip(names, batch.column(2).to_pylist(), batch.column(5)):
+                offsets = base + np.concatenate([[0], np.cumsum(counts.values.to_numpy())])
+                with store.open_output_stream(f"{root}/{name}.offsets") as out:
+                    out.write(offsets.astype("<u8").tobytes())
+            yield pa.record_batch([pa.array(names), batch.column(2), pc.list_value_length(batch.column(5)).cast(pa.int64()),
+                                   batch.column(3), batch.column(4)], names=["part", "base", "n_docs", "n_ids", "doc_ids"])
+
+    return cut_lineage(placed.select("part", "piece", "base", "n_ids", "doc_ids", "counts").mapInArrow(
+        write_offsets, "part string, base long, n_docs long, n_ids long, doc_ids array<long>"), "parts")
 
 
 def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
