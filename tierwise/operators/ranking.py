@@ -62,11 +62,6 @@ def exact_rank(df: DataFrame, keys: Sequence[SortKey], rank_col: str = "rank",
     sorted_ranges = (df.withColumn("_tie", F.monotonically_increasing_id())
                      .repartitionByRange(ranges, *order)
                      .sortWithinPartitions(*order))
-    if ranges == 1:
-        # One range of at most rows_per_range rows: its position is the rank.
-        # The key is a total order, so every evaluation gives the same ranks.
-        return (sorted_ranges.withColumn(rank_col, F.monotonically_increasing_id() + 1)
-                .drop("_tie")), n
     placed = (sorted_ranges.withColumn("_range", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id())
               .drop("_tie"))

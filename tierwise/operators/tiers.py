@@ -44,8 +44,10 @@ def decile_of_rank(rank, n: int, deciles: int = 10):
 
     The bin is the number of inner edges j*((1 - 1/n)/deciles) + 1/n that r/n
     exceeds, in doubles and in that operation order; for n = 1 it is the middle
-    bin. This is not an equal-count split.
+    bin. This is not an equal-count split. Without ranked rows every bin is NULL.
     """
+    if n == 0:
+        return F.lit(None).cast("int")
     if n == 1:
         return F.when(rank.isNotNull(), F.lit((deciles - 1) // 2))
     nd = float(n)

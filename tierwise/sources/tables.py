@@ -23,11 +23,31 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str = "input")
         raise SchemaError(f"{what} lacks column(s) {missing}; it has {sorted(have)}")
 
 
+_WHOLE = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+_TIMES = (T.TimestampType, T.TimestampNTZType)
+
+
+def widens(src: T.DataType, to: T.DataType) -> bool:
+    """Whether every value of ``src`` has its equal in ``to``.
+
+    Money may come as decimals and is then held as doubles. Whole numbers up to 32 bits
+    fit a double, and an empty column of no type fits all.
+    """
+    if src == to or isinstance(src, T.NullType):
+        return True
+    if src in _WHOLE and to in _WHOLE:
+        return _WHOLE.index(src) <= _WHOLE.index(to)
+    if isinstance(to, T.DoubleType):
+        return src in _WHOLE[:3] or isinstance(src, (T.FloatType, T.DecimalType))
+    return isinstance(to, _TIMES) and isinstance(src, (*_TIMES, T.DateType))
+
+
 def conform(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFrame:
     """Select the declared columns by name and cast each to its declared type.
 
     Columns are matched by exact name; extra columns are dropped so that
-    column pruning reaches the scan. A missing column raises ``SchemaError``.
+    column pruning reaches the scan. A missing column raises ``SchemaError``, and so
+    does a type whose values the declared one could not hold.
     """
     require_columns(df, schema.fieldNames(), what)
     actual = {f.name: f.dataType for f in df.schema.fields}
@@ -36,11 +56,11 @@ def conform(df: DataFrame, schema: T.StructType, what: str = "table") -> DataFra
         src = actual[field.name]
         if src == field.dataType:
             cols.append(F.col(field.name))
-        elif isinstance(src, (T.StructType, T.ArrayType, T.MapType)):
+        elif not widens(src, field.dataType):
             raise SchemaError(f"{what}.{field.name} is {src.simpleString()}, "
                               f"expected {field.dataType.simpleString()}")
         else:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

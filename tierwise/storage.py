@@ -53,27 +53,19 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
-    Grouped Pandas UDFs call helpers of this package on the executors. When the
-    package is not installed there, a zip of it is written to the shared folder
-    and added to every worker's path, as ``--py-files`` would.
+    Grouped Pandas UDFs call helpers of this package on the executors. A zip of it goes
+    to every worker through Spark's own file distribution, as ``--py-files`` would, so
+    it does not matter where the shared folder is.
     """
-    import os
-    import zipfile
+    import shutil
+    import tempfile
+    from pathlib import Path
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _shipped:
+    if sc.applicationId in _shipped:
         return
-    root = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark).rstrip('/')}/tierwise-{uuid.uuid4().hex[:12]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("install the tierwise package on the executors")
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.join("tierwise", os.path.relpath(full, root)))
-    sc.addPyFile(local)
-    _shipped.add(app)
+    root = Path(__file__).resolve().parent
+    if root.is_dir():  # a package imported from a zip came with the job already
+        folder = tempfile.mkdtemp(prefix="tierwise-")
+        sc.addPyFile(shutil.make_archive(f"{folder}/tierwise-{uuid.uuid4().hex[:12]}", "zip", root.parent, root.name))
+    _shipped.add(sc.applicationId)
