@@ -25,7 +25,9 @@ N_WORDS = 5
 PERCENT = 80
 HUBS = 3
 OPEN_PAIRS = 16
-SETS = "doc_id long, n_shingles long, digest_a long, digest_b long, tokens array<long>, n_prefix int"
+SKETCH = ["s0", "s1", "s2", "s3"]
+SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, s0 long, s1 long, s2 long, s3 long, "
+        "tokens array<long>, n_prefix int")
 
 
 def _shingles(docs: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +51,18 @@ def _shingles(docs: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
     return w[new], rows[new]
 
 
+def _sketches(w: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """256 bits for each set, in four words: bit b tells whether an odd number of n-grams hash to b.
+
+    An n-gram that two sets share changes the same bit in both, so their sketches differ
+    in at most as many bits as there are n-grams that only one of them holds.
+    """
+    place = W.mix(w ^ np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)
+    bit = np.uint64(1) << (place & np.uint64(63))
+    return [np.bitwise_xor.reduceat(np.append(np.where(place >> np.uint64(6) == k, bit, np.uint64(0)), np.uint64(0)),
+                                    starts[:-1]).view(np.int64) for k in range(len(SKETCH))]
+
+
 def _count_shingles(n: int, bits: int, buckets: int):
     def send(docs: pa.Table) -> pa.Table:
         w, _ = _shingles(docs, n)
@@ -80,17 +94,18 @@ def _ordered_sets(n: int, percent: int, bits: int):
         with np.errstate(over="ignore"):
             digest_a = np.add.reduceat(np.append(W.mix(w), np.uint64(0)), starts[:-1]) if len(w) else None
             digest_b = np.add.reduceat(np.append(W.mix(w ^ np.uint64(0x5DEECE66D)), np.uint64(0)), starts[:-1]) if len(w) else None
+        sketches = _sketches(w, starts)
         out = []
         for i, doc in enumerate(docs.column("doc_id").to_pylist()):
             size = int(sizes[i])
             if not size:
-                out.append((doc, 0, None, None, None, 0))
+                out.append((doc, 0, *[None] * 7, 0))
                 continue
             a, b = starts[i], starts[i + 1]
             mine = np.sort(token[a:b][count[a:b] > 1])
             need = -(-percent * size // 100)
             prefix = len(mine) - need + 1
-            digests = (int(digest_a[i].view(np.int64)), int(digest_b[i].view(np.int64)))
+            digests = (int(digest_a[i].view(np.int64)), int(digest_b[i].view(np.int64)), *(int(s[i]) for s in sketches))
             out.append((doc, size, *digests, mine.view(np.int64) if prefix > 0 else None, max(prefix, 0)))
         return kx.table(SETS, out)
 
@@ -111,15 +126,17 @@ def _possible(percent: int):
     """Length, positional and suffix bounds on a pair that meets in one n-gram.
 
     The pair shares at most that n-gram, what comes before it in both prefixes and
-    what comes after it in the shorter rest. The suffix bound also cuts both rests at
-    the same n-gram and adds the smaller parts on either side of the cut.
+    what comes after it in the shorter rest. The suffix bounds also cut both rests at
+    the same n-gram and add the smaller parts on either side of the cut, and count the
+    bits in which the sets' sketches differ: so many n-grams at least are not shared.
     """
     least = F.ceil((F.col("n1") + F.col("n2")) * percent / F.lit(100 + percent))
     length = (F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
     before = F.least("p1", "p2") + 1
     positional = before + F.least(F.col("r1") - F.col("p1"), F.col("r2") - F.col("p2")) - 1 >= least
     suffix = before + F.least("low1", "low2") + F.least("high1", "high2") >= least
-    return length & positional & suffix
+    apart = sum((F.bit_count(F.col(f"{s}_1").bitwiseXOR(F.col(f"{s}_2"))) for s in SKETCH), F.lit(0))
+    return length & positional & suffix & (F.col("n1") + F.col("n2") - apart >= 2 * least)
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -130,19 +147,20 @@ def _postings(sets: DataFrame) -> DataFrame:
     """
     cut = F.expr("transform(tokens, t -> cast((t & 72057594037927936) != 0 as int))")
     rows = (sets.withColumn("halves", cut)
-            .select("doc_id", "n_shingles", "n_prefix", F.size("tokens").alias("r"),
+            .select("doc_id", "n_shingles", "n_prefix", *SKETCH, F.size("tokens").alias("r"),
                     F.expr("aggregate(halves, 0, (a, x) -> a + x)").alias("all_high"),
                     F.expr("slice(tokens, 1, n_prefix)").alias("prefix"),
                     F.expr("slice(halves, 1, n_prefix)").alias("halves"))
             .select("*", F.posexplode("prefix").alias("p", "token")))
     seen = F.expr("aggregate(slice(halves, 1, p + 1), 0, (a, x) -> a + x)")
     return (rows.withColumn("high", F.col("all_high") - seen)
-            .select("token", "doc_id", F.col("n_shingles").alias("n"), "p", "r", "high",
+            .select("token", "doc_id", F.col("n_shingles").alias("n"), "p", "r", "high", *SKETCH,
                     (F.col("r") - F.col("p") - 1 - F.col("high")).alias("low")))
 
 
 def _side(postings: DataFrame, k: int) -> DataFrame:
-    names = {"doc_id": "d", "n": "n", "p": "p", "r": "r", "high": "high", "low": "low"}
+    names = {"doc_id": "d", "n": "n", "p": "p", "r": "r", "high": "high", "low": "low",
+             **{s: f"{s}_" for s in SKETCH}}
     return postings.select("token", *(F.col(c).alias(f"{v}{k}") for c, v in names.items()),
                            *([F.col("label").alias(f"label{k}")] if "label" in postings.columns else []))
 
@@ -200,10 +218,11 @@ def link_similar(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
                      .select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct())
         else:
             order = F.struct(F.xxhash64("label", F.lit(turn)).alias("k"), F.col("doc_id").alias("d"),
-                             "n", "p", "r", "high", "low", "label")
+                             "n", "p", "r", "high", "low", "label", *SKETCH)
             hubs = alive.groupBy("token").agg(F.min(order).alias("hub")).select(
                 "token", F.col("hub.d").alias("d2"), *(F.col(f"hub.{c}").alias(f"{c}2")
-                                                      for c in ("n", "p", "r", "high", "low", "label")))
+                                                      for c in ("n", "p", "r", "high", "low", "label")),
+                *(F.col(f"hub.{s}").alias(f"{s}_2") for s in SKETCH))
             met = (_side(alive, 1).join(hubs, "token").filter("label1 != label2")
                    .filter(_possible(percent)).groupBy("d1", "d2").agg(F.count("*").alias("times")))
             best = Window.partitionBy("d1").orderBy(F.desc("times"), "d2")
@@ -246,7 +265,7 @@ def near_duplicate_groups(docs: DataFrame, n: int = N_WORDS, percent: int = PERC
     linked = components(link_similar(cut_lineage(firsts, "firsts"), percent)).withColumnRenamed("id", "first")
     classes = classes.join(linked, "first", "left").select(
         *same, "n_copies", F.coalesce("component", "first").alias("component_id"))
-    return (sets.drop("tokens", "n_prefix").join(classes, same, "left")
+    return (sets.drop("tokens", "n_prefix", *SKETCH).join(classes, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies")))
 
