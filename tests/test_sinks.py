@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from tierwise.sources.files import write_fact_buckets, write_month_partitions
+from tierwise.sources.files import read_fact_buckets, replace_keys, write_fact_buckets, write_month_partitions
 
 
 def _files(folder):
@@ -40,3 +40,14 @@ def test_bucket_write_keeps_every_row_and_repeats(spark, tmp_path):
     write_fact_buckets(df, path, buckets=4)
     back = spark.read.parquet(path).drop("lead_bucket")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_replacing_keys_by_no_rows_removes_them(spark, tmp_path):
+    path = str(tmp_path / "buckets")
+    df = spark.createDataFrame([(i, float(i)) for i in range(6)], "lead_id bigint, cost double")
+    write_fact_buckets(df, path, buckets=64)
+    fresh = spark.createDataFrame([(3, 30.0), (3, 31.0)], df.schema)
+    for _ in range(2):
+        replace_keys(spark, path, fresh, df.filter("lead_id in (2, 3)").select("lead_id"), 64)
+        rows = read_fact_buckets(spark, path).select("lead_id", "cost").collect()
+        assert sorted(map(tuple, rows)) == [(0, 0.0), (1, 1.0), (3, 30.0), (3, 31.0), (4, 4.0), (5, 5.0)]

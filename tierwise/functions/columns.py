@@ -72,12 +72,17 @@ STORE_TYPES: list[tuple[tuple[str, ...], str]] = [
 OTHER_STORE_TYPE = "TEST"
 
 
-def store_type(storeid: Column | str) -> Column:
-    """Store code to store type, compared exactly."""
-    c = col(storeid)
+def collated(c: Column | str) -> Column:
+    """Text as a database without case sensitivity compares it: lower case, no trailing blanks."""
+    return F.lower(F.rtrim(col(c)))
+
+
+def store_type(storeid: Column | str, ignore_case: bool = False) -> Column:
+    """Store code to store type, compared exactly or, with ``ignore_case``, as ``collated``."""
+    c = collated(storeid) if ignore_case else col(storeid)
     expr = None
     for codes, label in STORE_TYPES:
-        cond = c.isin(*codes)
+        cond = c.isin(*{code.lower() for code in codes}) if ignore_case else c.isin(*codes)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return expr.otherwise(F.lit(OTHER_STORE_TYPE))
 

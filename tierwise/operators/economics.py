@@ -10,17 +10,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import relative_change, safe_div
+from tierwise.operators.extract import LEAD_FACT_SQL
+from tierwise.operators.tiers import segment_leads
 from tierwise.sources.tables import require_columns
 
 PANEL_MEASURES = ["leads", "originations", "cost", "funded_total", "fpd_funded", "defaults",
                   "interest", "fees", "payments"]
 
 
-def _sum0(c: str, dtype: str = "double"):
+def _sum0(c: Column | str, dtype: str = "double"):
     """A sum in which NULLs add nothing and an all-NULL group gives 0."""
     return F.coalesce(F.sum(c), F.lit(0)).cast(dtype)
 
@@ -182,6 +184,45 @@ def loaded_unit_economics(tiered: DataFrame, cost_columns: Sequence[str],
     return conversion_trend(unit, by)
 
 
+WRITE_OFF = 3
+
+
+def loss_report(tiered: DataFrame, by: Sequence[str] = ("segment",)) -> DataFrame:
+    """Per (by, tier, month): money lent, and three views of what was lost of it.
+
+    ``fpd_funded`` is what first-payment defaults were lent, ``never_pay_funded`` the part
+    of it whose borrowers never paid anything, and ``unrecovered_principal`` what
+    written-off loans still owe of the money lent.
+    """
+    paid = [F.coalesce(F.col(c), F.lit(0.0)) for c in
+            ("total_principal_paid", "total_interest_paid", "total_fees_paid")]
+    never_paid = (paid[0] == 0) & (paid[1] == 0) & (paid[2] == 0)
+    owed = F.greatest(F.coalesce("fundedAmount", F.lit(0.0)) - paid[0], F.lit(0.0))
+    return tiered.groupBy(*by, "tier", "month").agg(
+        _sum0("fundedAmount").alias("funded_total"),
+        _sum0("fpd_funded").alias("fpd_funded"),
+        _sum0(F.when(never_paid, F.col("fpd_funded"))).alias("never_pay_funded"),
+        _sum0(F.when(F.col("loanStatus") == WRITE_OFF, owed)).alias("unrecovered_principal"))
+
+
+def bid_ceilings(clean: DataFrame, moic: float = 1.4) -> DataFrame:
+    """Per segment and campaign, the mean lead price at which ROI would be exactly ``moic``.
+
+    Rows are summed per customer type, store type and campaign first; only these sums are
+    repeated for each segment they belong to. A NULL campaign is a group of its own.
+    """
+    sums = clean.groupBy("NC_flg", "Store_Type", "campaign").agg(
+        F.count(F.lit(1)).alias("leads"), _sum0("acquisition_cost").alias("cost"),
+        F.max("lead_post_price").alias("posted_price"),
+        (_sum0("total_interest_paid") + _sum0("total_fees_paid") + _sum0("total_principal_paid")
+         - _sum0(F.when(F.col("first_payment_default") == 1, F.col("fundedAmount")))).alias("net"))
+    return (segment_leads(sums).groupBy("segment", "campaign").agg(
+        F.sum("leads").alias("leads"), F.sum("cost").alias("cost"),
+        F.max("posted_price").alias("posted_price"), F.sum("net").alias("net"))
+        .select("segment", "campaign", "leads", (F.col("cost") / F.col("leads")).alias("price_paid"),
+                "posted_price", "net", (F.col("net") / (F.col("leads") * F.lit(moic))).alias("bid_ceiling")))
+
+
 # Reference SQL (DuckDB dialect) of the panel and its unit economics.
 def _safe(a: str, b: str) -> str:
     q = f"(({a})::DOUBLE / NULLIF(({b})::DOUBLE, 0))"
@@ -305,3 +346,18 @@ FROM agg"""
 
 
 PROVIDER_PAYBACK_SQL = _payback_sql("LeadProvider")
+
+BID_CEILINGS_SQL = """
+WITH fact AS (""" + LEAD_FACT_SQL + """),
+segments(segment, customer, store) AS (VALUES
+    ('new', 1, NULL), ('new_peak', 1, 'LEAD_GEN'), ('new_offpeak', 1, 'LEAD_GEN_OFF PEAK'),
+    ('vip_peak', 0, 'LEAD_GEN'), ('vip_offpeak', 0, 'LEAD_GEN_OFF PEAK')),
+cash AS (
+    SELECT segment, campaign, lead_post_price, COALESCE(acquisition_cost, 0) AS cost,
+           COALESCE(total_interest_paid, 0) + COALESCE(total_fees_paid, 0) + COALESCE(total_principal_paid, 0)
+           - CASE WHEN first_payment_default = 1 THEN COALESCE(fundedAmount, 0) ELSE 0 END AS net
+    FROM fact JOIN segments ON NC_flg = customer AND COALESCE(store, Store_Type) = Store_Type
+    WHERE lead_date IS NOT NULL)
+SELECT segment, campaign, COUNT(*) AS leads, SUM(cost) / COUNT(*) AS price_paid,
+       ANY_VALUE(lead_post_price) AS posted_price, SUM(net) AS net, SUM(net) / (COUNT(*) * 1.4) AS bid_ceiling
+FROM cash GROUP BY segment, campaign"""

@@ -16,7 +16,8 @@ from tierwise.storage import cut_lineage
 ANALYSIS_COLUMNS = [
     "lead_id", "NC_flg", "Store_Type", "acquisition_cost", "lead_date", "fundedAmount",
     "first_payment_default", "is_originated", "total_principal_paid", "total_interest_paid",
-    "total_fees_paid", "LoanID", "LeadProvider", "campaign", "affiliateID", "lead_post_price"]
+    "total_fees_paid", "LoanID", "LeadProvider", "campaign", "affiliateID", "lead_post_price",
+    "loanStatus"]
 
 # Customer segments: name -> (NC_flg, Store_Type or None for any store).
 SEGMENTS: dict[str, tuple[int, str | None]] = {

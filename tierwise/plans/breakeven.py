@@ -120,3 +120,19 @@ def provider_payback(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months until each provider's leads in a tier pay back their cost."""
     return economics.group_payback(_group_economics(spark, source_dir, "LeadProvider"),
                                    "LeadProvider")
+
+
+def loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money lost to defaults and write-offs, per segment, tier and month."""
+    return economics.loss_report(BreakEven(spark, source_dir).all_segments)
+
+
+def bid_ceilings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The highest mean price per lead that would have paid back, per segment and campaign."""
+    job = BreakEven(spark, source_dir)
+    return economics.bid_ceilings(job.clean, job.params.moic)
+
+
+def one_row_per_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lead fact without the repeats that repeated source rows cause."""
+    return extract.one_row_per_lead(BreakEven(spark, source_dir).fact)

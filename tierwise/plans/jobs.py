@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.operators import drivers, planning, reports, seasonality
+from tierwise.operators import drivers, extract, planning, reports, seasonality
 from tierwise.operators.economics import PANEL_MEASURES, UNIT_ECONOMICS_COLUMNS
 from tierwise.plans.pipeline import BreakEven
 from tierwise.sources.files import write_month_partitions
+from tierwise.sources.tables import load_sources
 from tierwise.storage import cut_lineage, new_table_path
 
 REPORT_COLUMNS = ["tier", "month", *PANEL_MEASURES,
@@ -43,6 +44,12 @@ def lead_fact(spark: SparkSession, source_dir: str, out_dir: str | None = None)
     return write_fact_table(job.fact, out_dir or new_table_path(spark, "lead_fact"))
 
 
+def collated_lead_fact(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and store the lead fact as a database that ignores letter case would return it."""
+    fact = extract.lead_fact(load_sources(spark, source_dir).preload(), ignore_case=True)
+    return write_fact_table(fact, out_dir or new_table_path(spark, "collated_lead_fact"))
+
+
 def break_even_report(spark: SparkSession, source_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Source tables -> stored fact -> clean rows -> segment panel with unit
@@ -51,9 +58,9 @@ def break_even_report(spark: SparkSession, source_dir: str,
     job = BreakEven(spark, source_dir)
     stored = write_fact_table(job.fact, f"{base}/lead_fact")
     job = BreakEven(spark, source_dir, params=job.params, sources=job.sources, fact=stored)
-    panel = job.panel().select(*REPORT_COLUMNS)
-    panel.write.mode("overwrite").parquet(f"{base}/tier_month_panel")
-    return spark.read.parquet(f"{base}/tier_month_panel")
+    # The stored panel has all columns that the planning and model jobs read.
+    job.panel().write.mode("overwrite").parquet(f"{base}/tier_month_panel")
+    return spark.read.parquet(f"{base}/tier_month_panel").select(*REPORT_COLUMNS)
 
 
 def fact_month_partitions(spark: SparkSession, source_dir: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.extract import lead_fact
 from tierwise.params import DEFAULT, Params
-from tierwise.sources.files import replace_keys, write_fact_buckets
+from tierwise.sources.files import read_fact_buckets, replace_keys, write_fact_buckets
 from tierwise.sources.tables import Sources
 
 DEFAULT_BUCKETS = 64
@@ -32,7 +32,7 @@ def refresh_fact(spark: SparkSession, path: str, current: Sources, changed_payme
     that lead's rows computed from ``current`` tables; other rows stay.
     Idempotent: running it again with the same changes gives the same table.
     """
-    stored = spark.read.parquet(path)
+    stored = read_fact_buckets(spark, path)
     loans = changed_payments.select(F.col("loanid").alias("_loan")).distinct()
     affected = (stored.join(loans, F.col("LoanID") == F.col("_loan"), "left_semi")
                 .select("lead_id").distinct())
@@ -41,4 +41,4 @@ def refresh_fact(spark: SparkSession, path: str, current: Sources, changed_payme
     restricted = current.replace(leads=leads)
     fresh = lead_fact(restricted, params)
     replace_keys(spark, path, fresh, affected, buckets)
-    return spark.read.parquet(path).drop("lead_bucket")
+    return read_fact_buckets(spark, path).drop("lead_bucket")
