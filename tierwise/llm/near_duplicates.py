@@ -25,6 +25,7 @@ N_WORDS = 5
 PERCENT = 80
 HUBS = 3
 OPEN_PAIRS = 16
+RECENT = 4
 SKETCH = ["s0", "s1", "s2", "s3"]
 SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, s0 long, s1 long, s2 long, s3 long, "
         "tokens array<long>, n_prefix int")
@@ -144,6 +145,7 @@ def _postings(sets: DataFrame) -> DataFrame:
 
     ``low`` and ``high`` count the later n-grams below and from a fixed cut on: the
     cut halves the hashes within every order of magnitude, alike for all documents.
+    ``recent`` holds the prefix n-grams just before this one, RECENT at most.
     """
     cut = F.expr("transform(tokens, t -> cast((t & 72057594037927936) != 0 as int))")
     rows = (sets.withColumn("halves", cut)
@@ -153,13 +155,14 @@ def _postings(sets: DataFrame) -> DataFrame:
                     F.expr("slice(halves, 1, n_prefix)").alias("halves"))
             .select("*", F.posexplode("prefix").alias("p", "token")))
     seen = F.expr("aggregate(slice(halves, 1, p + 1), 0, (a, x) -> a + x)")
+    recent = F.expr(f"slice(prefix, greatest(p - {RECENT - 1}, 1), least(p, {RECENT}))")
     return (rows.withColumn("high", F.col("all_high") - seen)
-            .select("token", "doc_id", F.col("n_shingles").alias("n"), "p", "r", "high", *SKETCH,
+            .select("token", "doc_id", F.col("n_shingles").alias("n"), "p", "r", "high", *SKETCH, recent.alias("recent"),
                     (F.col("r") - F.col("p") - 1 - F.col("high")).alias("low")))
 
 
 def _side(postings: DataFrame, k: int) -> DataFrame:
-    names = {"doc_id": "d", "n": "n", "p": "p", "r": "r", "high": "high", "low": "low",
+    names = {"doc_id": "d", "n": "n", "p": "p", "r": "r", "high": "high", "low": "low", "recent": "recent",
              **{s: f"{s}_" for s in SKETCH}}
     return postings.select("token", *(F.col(c).alias(f"{v}{k}") for c, v in names.items()),
                            *([F.col("label").alias(f"label{k}")] if "label" in postings.columns else []))
@@ -214,7 +217,8 @@ def link_similar(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
             # One side leaves out each n-gram's largest component, so no pair in it is built.
             one, two = _side(alive.filter("label != main"), 1), _side(alive, 2).join(tokens.select("token", "main"), "token")
             pairs = (one.join(two, "token").filter("label1 != label2 and (label2 = main or d1 < d2)")
-                     .filter(_possible(percent))
+                     # Two documents with a recent n-gram in common have met there already.
+                     .filter(_possible(percent) & ~F.arrays_overlap("recent1", "recent2"))
                      .select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct())
         else:
             order = F.struct(F.xxhash64("label", F.lit(turn)).alias("k"), F.col("doc_id").alias("d"),
