@@ -1,4 +1,4 @@
-"""Hand-worked cases of losses, of the fact at one row per lead, and of text matching without case."""
+"""Hand-worked cases of losses, of the fact at one row per lead, and of miswritten text."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import lead, sources
+from tierwise.operators.audits import store_code_variants
 from tierwise.operators.economics import bid_ceilings, loss_report
 from tierwise.operators.extract import lead_fact, one_row_per_lead
 from tierwise.plans import breakeven
@@ -72,3 +73,10 @@ def test_text_matches_without_case_and_trailing_blanks(spark):
                        responses=[(i, "accepted", None) for i in range(len(codes))])
     kinds = {r["lead_id"]: r["Store_Type"] for r in lead_fact(everyone, ignore_case=True).collect()}
     assert kinds == dict(enumerate(codes.values()))
+
+
+def test_store_codes_that_miss_their_mapping_narrowly(spark):
+    rows = [lead(1, "NA "), lead(1, "NA "), lead(2, "NA "), lead(3, "NA"), lead(4, "offpeak"), lead(5, "Kiosk-7"),
+            lead(6, None), lead(7, "Na", originaldate=None)]
+    got = store_code_variants(sources(spark, leads=rows).leads).collect()
+    assert sorted(map(tuple, got)) == [(MONTH, "NA ", 2, "LEAD_GEN"), (MONTH, "offpeak", 1, "LEAD_GEN_OFF PEAK")]

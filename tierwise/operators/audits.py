@@ -179,8 +179,9 @@ def store_code_variants(leads: DataFrame) -> DataFrame:
     for code, lab in folded.items():
         label = (F.when(norm == code, F.lit(lab)) if label is None
                  else label.when(norm == code, F.lit(lab)))
-    deduped = leads.dropDuplicates(["id"]).filter(F.col("originaldate").isNotNull())
-    return (deduped.filter(~F.col("storeid").isin(*mapped) & label.isNotNull())
+    # Rows of one lead are copies, so the few that count are chosen before repeats go.
+    near = leads.filter(F.col("originaldate").isNotNull() & ~F.col("storeid").isin(*mapped) & label.isNotNull())
+    return (near.dropDuplicates(["id"])
             .groupBy(month_start("originaldate").alias("month"), "storeid")
             .agg(F.count(F.lit(1)).alias("leads"), F.first(label).alias("near_store_type")))
 
