@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["leads", "campaigns", "applicants", "lead_sales", "responses", "loans",
-          "payment_schedule", "payments", "lead_options"]
+          "payment_schedule", "payments", "lead_options", "application_costs"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -18,12 +18,18 @@ def _table_audit(src: Sources, name: str) -> DataFrame:
     df = conform(src.table(name), SOURCE_SCHEMAS[name], name)
     keys = list(SOURCE_KEYS[name])
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    key_struct = F.when(~key_null, F.struct(*keys))
-    stats = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(key_null, 1)).alias("null_keys"),
-        F.count_distinct(key_struct).alias("distinct_keys"),
-        F.count_distinct(F.struct(*df.columns)).alias("distinct_rows"))
+    # Whole rows are shuffled once; what follows moves one row per key.
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = per_row.groupBy(*keys).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_different"))
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    stats = per_key.agg(
+        total("_rows").alias("rows"),
+        total(F.when(key_null, F.col("_rows"))).alias("null_keys"),
+        F.count(F.when(~key_null, 1)).alias("distinct_keys"),
+        total("_different").alias("distinct_rows"))
     stats = stats.select(
         F.lit(name).alias("table_name"), "rows", "null_keys",
         (F.col("rows") - F.col("null_keys") - F.col("distinct_keys")).alias("repeated_keys"),

@@ -138,19 +138,26 @@ def margin_drivers(rows: DataFrame, by: Sequence[str] = (),
     return fit_ridge(rows, [*by, "tier"], features, alphas=alphas)
 
 
-def aligned_design(rows: DataFrame, splines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Pair each series' k model rows with the last k spline rows by position
-    from the end, whatever their months (``spline_month`` shows the pairing).
+def aligned_design(rows: DataFrame, splines: DataFrame, by: Sequence[str] = (),
+                   align: str = "tail") -> DataFrame:
+    """Pair each series' k model rows with its spline rows.
 
-    An equi-join on (series, position from the end): no cross product.
+    With ``align`` 'tail' they are the last k spline rows by position from the end,
+    whatever their months (``spline_month`` shows the pairing); with 'month', each model
+    row gets the spline row of its own month. Either way it is an equi-join.
     """
+    if align not in ("tail", "month"):
+        raise ValueError(f"align is 'tail' or 'month', not {align!r}")
     keys = [*by, "tier"]
+    deltas = [c for c in rows.columns if c.startswith("d_")]
+    if align == "month":
+        return rows.join(splines.select(*keys, "month", *SPLINE_FEATURES), on=[*keys, "month"]).select(
+            *keys, "month", F.col("month").alias("spline_month"), *deltas, *SPLINE_FEATURES)
     from_end = Window.partitionBy(*keys).orderBy(F.col("month").desc())
     left = rows.withColumn("_pos", F.row_number().over(from_end))
     right = splines.select(*keys, F.col("month").alias("spline_month"), *SPLINE_FEATURES) \
         .withColumn("_pos", F.row_number().over(
             Window.partitionBy(*keys).orderBy(F.col("spline_month").desc())))
-    deltas = [c for c in rows.columns if c.startswith("d_")]
     return (left.join(right, on=[*keys, "_pos"], how="inner")
             .select(*keys, "month", "spline_month", *deltas, *SPLINE_FEATURES))
 

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions import relative_change, safe_div
+from tierwise.functions import relative_change, safe_div, tier_label
 from tierwise.operators.extract import LEAD_FACT_SQL
-from tierwise.operators.tiers import segment_leads
+from tierwise.operators.tiers import defaulted_funding, segment_leads
 from tierwise.sources.tables import require_columns
 
 PANEL_MEASURES = ["leads", "originations", "cost", "funded_total", "fpd_funded", "defaults",
@@ -36,17 +36,35 @@ def tier_month(tiered: DataFrame, by: Sequence[str] = (),
                              "fundedAmount", "fpd_funded", "first_payment_default",
                              "total_interest_paid", "total_fees_paid",
                              "total_principal_paid"], "tiered leads")
-    return tiered.groupBy(*by, "tier", "month").agg(
-        F.count("lead_id").alias("leads"),
-        _sum0("is_originated", "bigint").alias("originations"),
-        _sum0("acquisition_cost").alias("cost"),
-        _sum0("fundedAmount").alias("funded_total"),
-        _sum0("fpd_funded").alias("fpd_funded"),
-        _sum0("first_payment_default", "bigint").alias("defaults"),
-        _sum0("total_interest_paid").alias("interest"),
-        _sum0("total_fees_paid").alias("fees"),
-        _sum0("total_principal_paid").alias("payments"),
-        *[_sum0(c).alias(c) for c in extra_sums])
+    return tiered.groupBy(*by, "tier", "month").agg(*_measures(), *[_sum0(c).alias(c) for c in extra_sums])
+
+
+def _measures() -> list[Column]:
+    return [F.count("lead_id").alias("leads"),
+            _sum0("is_originated", "bigint").alias("originations"),
+            _sum0("acquisition_cost").alias("cost"),
+            _sum0("fundedAmount").alias("funded_total"),
+            _sum0("fpd_funded").alias("fpd_funded"),
+            _sum0("first_payment_default", "bigint").alias("defaults"),
+            _sum0("total_interest_paid").alias("interest"),
+            _sum0("total_fees_paid").alias("fees"),
+            _sum0("total_principal_paid").alias("payments")]
+
+
+def segment_tier_month(ranked: DataFrame) -> DataFrame:
+    """The tier-month panel of every customer segment, each with its own tier bounds.
+
+    Lead rows are summed once per customer type, store type, decile and month. Segments,
+    bounds and tier labels are derived from these few sums, so no lead row is copied for
+    each segment it belongs to.
+    """
+    cells = (ranked.withColumn("fpd_funded", defaulted_funding())
+             .groupBy("NC_flg", "Store_Type", "tier_decile_rank", "month")
+             .agg(*_measures(), F.min("acquisition_cost").alias("low"), F.max("acquisition_cost").alias("high")))
+    decile = Window.partitionBy("segment", "tier_decile_rank")
+    labelled = (segment_leads(cells).withColumns({"low": F.min("low").over(decile), "high": F.max("high").over(decile)})
+                .withColumn("tier", tier_label("low", "high")))
+    return labelled.groupBy("segment", "tier", "month").agg(*[F.sum(c).alias(c) for c in PANEL_MEASURES])
 
 
 def net_cash():

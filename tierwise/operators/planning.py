@@ -7,6 +7,7 @@ at most one value per calendar month of the analysed span.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -85,6 +86,26 @@ def optimal_volume(stats: DataFrame, by: Sequence[str] = (), moic: float = 1.4)
         "avg_conv_trend", "avg_conv_rate")
 
 
+def volume_plan_backtest(trend: DataFrame, last_month: dt.date | None, moic: float = 1.4) -> DataFrame:
+    """What the optimal volume was on each month's data so far, and what came next.
+
+    Each panel row is repeated for the panel's months from its own to ``last_month``, the
+    cutoffs that know it, and every cutoff is planned by itself. ``next_loans`` and
+    ``next_ROI`` are the tier's figures in the calendar month after the cutoff, NULL where
+    the tier has none.
+    """
+    known = (trend.withColumn("cutoff", F.explode(F.sequence(
+        F.col("month"), F.lit(last_month).cast("date"), F.expr("interval 1 month"))))
+        .join(trend.select(F.col("month").alias("cutoff")).distinct(), "cutoff", "left_semi"))
+    by = ["cutoff"]
+    advice = optimal_volume(volume_bin_stats(volume_bins(known, by), by), by, moic)
+    after = trend.select("tier", F.add_months("month", -1).alias("cutoff"),
+                         F.col("originations").alias("next_loans"), F.col("ROI").alias("next_ROI"))
+    return advice.join(after, ["cutoff", "tier"], "left").select(
+        "cutoff", "tier", F.col("optimal_loans").alias("advised_loans"), F.col("ROI").alias("advised_ROI"),
+        "next_loans", "next_ROI")
+
+
 def calendar_profile(unit: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (calendar month, series): mean total variable cost and mean margin per
     loan across years (each year weighs the same), total funding and total

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import month_start, round_half_even_2, tier_label
@@ -131,8 +131,13 @@ def tiered_leads(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     joined = rows.join(F.broadcast(bounds) if bounded else bounds, on=keys, how="left")
     return (joined
             .withColumn("tier", tier_label("decile_min", "decile_max"))
-            .withColumn("fpd_funded", F.coalesce(F.col("fundedAmount"), F.lit(0.0))
-                        * F.coalesce(F.col("first_payment_default"), F.lit(0)).cast("double")))
+            .withColumn("fpd_funded", defaulted_funding()))
+
+
+def defaulted_funding() -> Column:
+    """The amount lent where the first payment defaulted, else 0."""
+    return (F.coalesce(F.col("fundedAmount"), F.lit(0.0))
+            * F.coalesce(F.col("first_payment_default"), F.lit(0)).cast("double"))
 
 
 def tier_catalog(tiered: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.operators import economics, extract, tiers
+from tierwise.operators import checks, economics, extract, tiers
 from tierwise.operators.economics import PANEL_MEASURES, UNIT_ECONOMICS_COLUMNS
 from tierwise.plans.pipeline import BreakEven
-from tierwise.sources.tables import load_sources
+from tierwise.sources.tables import load_sources, read_table
+from tierwise.storage import cut_lineage
 
 CLEAN_COLUMNS = ["lead_id", "NC_flg", "Store_Type", "acquisition_cost", "lead_date",
                  "fundedAmount", "first_payment_default", "is_originated",
@@ -136,3 +137,20 @@ def bid_ceilings(spark: SparkSession, source_dir: str) -> DataFrame:
 def one_row_per_lead(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lead fact without the repeats that repeated source rows cause."""
     return extract.one_row_per_lead(BreakEven(spark, source_dir).fact)
+
+
+def loaded_cost_economics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit economics that also carry what checking the loan applications cost."""
+    costed = checks.with_check_costs(BreakEven(spark, source_dir).tiered(),
+                                     read_table(spark, source_dir, "application_costs"))
+    return economics.loaded_unit_economics(costed, checks.CHECK_COSTS)
+
+
+def vintage_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash profit of each month's bought leads as their loans age."""
+    job = BreakEven(spark, source_dir)
+    loans = cut_lineage(job.tiered().filter(F.col("LoanID").isNotNull()).groupBy("tier", "month", "LoanID")
+                        .agg(F.count(F.lit(1)).alias("rows")), "bought-loans")
+    return checks.vintage_profit(job.panel(), loans, job.sources.payments,
+                                 read_table(spark, source_dir, "application_costs"),
+                                 job.params.sale_end.date().replace(day=1))

@@ -3,12 +3,17 @@ month-on-month changes and the two ridge models, per tier or per group."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.operators import drivers, economics, reports, seasonality
+from tierwise.functions import safe_div
+from tierwise.operators import checks, drivers, economics, reports, seasonality
+from tierwise.params import DEFAULT
 from tierwise.plans.pipeline import BreakEven
-from tierwise.storage import cut_lineage
+from tierwise.sources.tables import read_table
+from tierwise.storage import cut_lineage, new_table_path
 
 STL_COLUMNS = ["month", "observed", "trend", "seasonal", "residual", "short_series"]
 
@@ -112,3 +117,38 @@ def affiliate_margin_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = drivers.model_rows(_group_unit(job, "affiliateID"), ["affiliateID"],
                               job.params.min_model_rows)
     return drivers.margin_drivers(rows, ["affiliateID"], alphas=job.params.ridge_alphas)
+
+
+def loaded_driver_report(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What moves each tier's margin once the cost of checking applications is included.
+
+    Stores the tier-month panel with both check costs, then fits the changes, with that of
+    the underwriting cost, and the seasonal features of the same month.
+    """
+    job = BreakEven(spark, source_dir)
+    costed = checks.with_check_costs(job.tiered(), read_table(spark, source_dir, "application_costs"))
+    unit = economics.loaded_unit_economics(costed, checks.CHECK_COSTS)
+    path = f"{out_dir or new_table_path(spark, 'loaded_driver_report')}/tier_month_panel"
+    unit.withColumns({f"{c}_per_loan": safe_div(c, "originations") for c in checks.CHECK_COSTS}).write.mode(
+        "overwrite").parquet(path)
+    panel = spark.read.parquet(path)
+    rows = drivers.model_rows(panel, min_rows=job.params.min_model_rows, extra={"d_uw_cost": "uw_cost_per_loan"})
+    splines = seasonality.spline_basis(_origination_stl(panel, ["tier"]), ["tier"])
+    return drivers.seasonal_margin_drivers(
+        drivers.aligned_design(rows, splines, align="month"), alphas=job.params.ridge_alphas,
+        features=[*drivers.DELTA_FEATURES[:-1], "d_uw_cost", drivers.DELTA_FEATURES[-1]])
+
+
+HISTORY_START = dt.datetime(2022, 3, 1)
+
+
+def long_run_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trend and season of leads and originations per segment and tier since the first sales."""
+    params = DEFAULT.with_(sale_start=HISTORY_START)
+    series = ["segment", "tier"]
+    panel = seasonality.fill_months(BreakEven(spark, source_dir, params).segment_panels, series,
+                                    ["leads", "originations"], params.sale_start.date(), params.sale_end.date())
+    parts = [seasonality.decompose(panel, series, "month", measure, period).select(
+        *series, F.lit(measure).alias("measure"), "month", *seasonality.COMPONENTS)
+        for measure, period in (("leads", 13), ("originations", 12))]
+    return parts[0].unionByName(parts[1])

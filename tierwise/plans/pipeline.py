@@ -69,8 +69,7 @@ class BreakEven:
     @cached_property
     def segment_panels(self) -> DataFrame:
         """Panel, unit economics and trend of all five segments, one job."""
-        panel = economics.tier_month(self.all_segments, by=["segment"])
-        unit = economics.unit_economics(panel)
+        unit = economics.unit_economics(economics.segment_tier_month(self.ranked))
         return cut_lineage(economics.conversion_trend(unit, by=["segment"]))
 
     def tier_labels(self, name: str | None = None) -> list[str]:

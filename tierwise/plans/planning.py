@@ -4,6 +4,7 @@ seasonal break-even and the break-even histogram, for one or all segments."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise.operators import planning, reports
 from tierwise.plans.pipeline import BreakEven
@@ -38,6 +39,13 @@ def segment_optimal_volume(spark: SparkSession, source_dir: str) -> DataFrame:
         "segment", *OPTIMAL_COLUMNS)
 
 
+def volume_plan_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the advised volume of each month so far compares with the month that followed."""
+    job = BreakEven(spark, source_dir)
+    last = job.panel().agg(F.max("month")).first()[0]
+    return planning.volume_plan_backtest(job.panel(), last, job.params.moic)
+
+
 def calendar_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.calendar_profile(BreakEven(spark, source_dir).panel())
 

@@ -15,6 +15,7 @@ from tierwise.operators.extract import lead_fact
 from tierwise.params import DEFAULT, Params
 from tierwise.sources.files import read_fact_buckets, replace_keys, write_fact_buckets
 from tierwise.sources.tables import Sources
+from tierwise.storage import cut_lineage
 
 DEFAULT_BUCKETS = 64
 
@@ -24,6 +25,25 @@ def store_fact(fact: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> No
     write_fact_buckets(fact, path, buckets)
 
 
+def _only_leads(src: Sources, leads: DataFrame) -> Sources:
+    """The tables cut down to some leads and to the loans that their responses name.
+
+    Rows go before any join or sum, so a few changed leads cost scans of the large tables
+    but no shuffle of them once Spark broadcasts the short list of ids.
+    """
+    def among(table: str, column: str, ids: DataFrame) -> DataFrame:
+        df = src.table(table)
+        return df.join(ids.toDF("_id"), df[column] == F.col("_id"), "left_semi")
+
+    responses = cut_lineage(among("responses", "leadID", leads), "affected-responses")
+    loans = responses.select("LoanID").distinct()
+    return src.replace(
+        responses=responses, leads=among("leads", "id", leads),
+        **{t: among(t, "leadID", leads) for t in ("applicants", "lead_sales", "lead_options")},
+        loans=among("loans", "id", loans),
+        **{t: among(t, "loanid", loans) for t in ("payment_schedule", "payments")})
+
+
 def refresh_fact(spark: SparkSession, path: str, current: Sources, changed_payments: DataFrame,
                  params: Params = DEFAULT, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge payment changes into the stored fact at ``path``, keyed by lead id.
@@ -34,11 +54,8 @@ def refresh_fact(spark: SparkSession, path: str, current: Sources, changed_payme
     """
     stored = read_fact_buckets(spark, path)
     loans = changed_payments.select(F.col("loanid").alias("_loan")).distinct()
-    affected = (stored.join(loans, F.col("LoanID") == F.col("_loan"), "left_semi")
-                .select("lead_id").distinct())
-    leads = current.leads.join(affected, current.leads["id"] == affected["lead_id"],
-                               "left_semi")
-    restricted = current.replace(leads=leads)
-    fresh = lead_fact(restricted, params)
+    affected = cut_lineage(stored.join(loans, F.col("LoanID") == F.col("_loan"), "left_semi")
+                           .select("lead_id").distinct(), "affected-leads")
+    fresh = lead_fact(_only_leads(current, affected), params)
     replace_keys(spark, path, fresh, affected, buckets)
     return read_fact_buckets(spark, path).drop("lead_bucket")

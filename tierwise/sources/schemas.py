@@ -31,6 +31,13 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "lead_options": _schema(("leadID", _L), ("subid15", _I)),
 }
 
+# Tables that only some jobs read.
+FURTHER_SCHEMAS: dict[str, T.StructType] = {
+    "application_costs": _schema(
+        ("id", _L), ("loanid", _L), ("checkdate", _TS), ("underwriting_cost", _D),
+        ("bankVerificationCost", _D)),
+}
+
 # Key and parent references of each source table, used by the key audit.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {
     "campaigns": ("id",),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwise.sources.schemas import SOURCE_SCHEMAS
+from tierwise.sources.schemas import FURTHER_SCHEMAS, SOURCE_SCHEMAS
 
 
 class SchemaError(ValueError):
@@ -112,7 +112,8 @@ class Sources:
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read ``<location>/<name>.<fmt>`` and conform it to the declared schema."""
     path = f"{location.rstrip('/')}/{name}.{fmt}"
-    return conform(spark.read.format(fmt).load(path), SOURCE_SCHEMAS[name], name)
+    schema = SOURCE_SCHEMAS.get(name) or FURTHER_SCHEMAS[name]
+    return conform(spark.read.format(fmt).load(path), schema, name)
 
 
 def load_sources(spark: SparkSession, location: str, fmt: str = "parquet") -> Sources:
