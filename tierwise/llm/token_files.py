@@ -28,7 +28,7 @@ from tierwise.storage import cut_lineage, new_table_path
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 PART_BYTES = 24 << 20
-_KEPT_CHUNKS = 400_000
+_KEPT_CHUNKS = 1_500_000
 # A text can be cut before a lone space that a visible character follows: the
 # vocabulary's split pattern always starts a new token there.
 _CHUNK = re.compile(r"(?<! )(?= \S)")
