@@ -181,6 +181,21 @@ def test_articles_without_templates(spark):
     assert (got[90], got[91], got[92], got[93]) == ("", "", "just text unclosed", "a < b & c &unknown; <")
 
 
+def article_texts(spark, pages: list[str], host: str = "a.example") -> list[str]:
+    rows = [(i, f"https://{host}/{i}", html) for i, html in enumerate(pages)]
+    found = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_drawings_and_formulas_do_not_hide_the_article(spark):
+    assert article_texts(spark, [
+        "<body><svg-icon name=x></svg-icon><title-bar>Top</title-bar><article>Story one</article>",
+        "<body><svg class=x /><article>Story <svg><text>drawn</text></svg>two</article>",
+        "<body><svg><path d=''><article>Story three</article>",
+        "<article>As <math><mi>x</mi><mspace width='1em'/><mo>=</mo><mn>2</mn></math> holds<math/>.</article>",
+    ]) == ["Story one", "Story two", "Story three", "As x=2 holds."]
+
+
 def test_quality_counts_and_held_out_accuracy(spark, empty):
     r = random.Random(3)
     good = [" ".join(r.choices(["river", "stone", "walks", "under", "bright", "sky", "and", "the"], k=60)) + f" n{i}" for i in range(300)]

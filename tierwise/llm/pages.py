@@ -27,7 +27,8 @@ NODES = "host string, node long, layout long, content long, pages long"
 TEXTS = "page_id long, url string, text string"
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-                  r"|<(script|style|template|noscript|textarea|title|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+                  r"|<(script|style|template|noscript|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+                  r"|<svg(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</svg\s*>|(?=</?(?:article|main|body)[\s>])|\Z))"
                   r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that end the text line they stand in.
@@ -115,7 +116,7 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
             close()
         top = stack[-1]
         top.children.append(tag)
-        if tag in _VOID:
+        if tag in _VOID or (m[4].endswith("/") and (tag == "math" or any(e.tag == "math" for e in stack[-8:]))):
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
         node = _node(top.node, tag, names)
