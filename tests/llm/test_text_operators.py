@@ -196,6 +196,15 @@ def test_drawings_and_formulas_do_not_hide_the_article(spark):
     ]) == ["Story one", "Story two", "Story three", "As x=2 holds."]
 
 
+def test_end_tags_find_elements_far_out(spark):
+    menu = "<nav><ul>" + "<li><a href=x><b>Item" * 200 + "</ul></nav>"
+    assert article_texts(spark, [
+        f"<body>{menu}<article>Story one</article>",
+        "<body><span><article>Story</span> two<table><tr><td>cell</article></table> goes on</article>",
+        "<body>" + "<div>" * 100 + "<nav>" + "<i>" * 100 + "</nav>Story three",
+    ]) == ["Story one", "Story two cell goes on", "Story three"]
+
+
 def test_quality_counts_and_held_out_accuracy(spark, empty):
     r = random.Random(3)
     good = [" ".join(r.choices(["river", "stone", "walks", "under", "bright", "sky", "and", "the"], k=60)) + f" n{i}" for i in range(300)]

@@ -10,6 +10,7 @@ other than article text, such as menus, adverts or reader comments.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -46,6 +47,7 @@ _ENDS = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt",
          "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]),
          "option": frozenset(["option"])}
 _CLOSES_P = _BLOCK - {"br", "button", "option", "select"}
+_TABLE = frozenset("table caption thead tbody tfoot tr td th".split())
 
 
 @lru_cache(maxsize=100_000)
@@ -77,6 +79,8 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
     without such text, anywhere in it. ``closed`` collects the elements for counting.
     """
     stack = [Element("", 0, False, False)]
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements with a tag, in the stack
+    blocks = [0]  # places of the open block elements
     inside: list[str] = []
     outside: list[str] = []
     at = 0
@@ -90,6 +94,9 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
 
     def close() -> None:
         done = stack.pop()
+        places[done.tag].pop()
+        if done.tag in _BLOCK:
+            blocks.pop()
         if closed is not None:
             closed.append(done)
             # A node's text is that of its whole branch, so no branch hides varied text.
@@ -106,23 +113,31 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
             inside.append("\n<")
             outside.append("\n<")
         if m[2]:
-            if any(e.tag == tag for e in stack[-64:]):
-                while stack[-1].tag != tag:
+            # An end tag does not reach out of a table cell, nor that of inline text out of its block.
+            wall = (0 if tag in _TABLE else max(places[t][-1] if places[t] else 0 for t in ("td", "th"))
+                    if tag in _BLOCK else blocks[-1])
+            if places[tag] and places[tag][-1] > wall:
+                end = places[tag][-1]
+                while len(stack) > end:
                     close()
-                close()
             continue
         ends = _ENDS.get(tag, ())
-        while stack[-1].tag in ends or (stack[-1].tag == "p" and tag in _CLOSES_P):
-            close()
+        while (block := stack[blocks[-1]].tag) in ends or (block == "p" and tag in _CLOSES_P):
+            end = blocks[-1]
+            while len(stack) > end:
+                close()
         top = stack[-1]
         top.children.append(tag)
-        if tag in _VOID or (m[4].endswith("/") and (tag == "math" or any(e.tag == "math" for e in stack[-8:]))):
+        if tag in _VOID or (m[4].endswith("/") and (tag == "math" or places["math"])):
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
         node = _node(top.node, tag, names)
         article = top.article or tag in ("article", "main")
         drop = (top.drop or tag in _CHROME or (tag == "header" and not top.article)
                 or bool(names and tag != "body" and _other_role(names)) or (node in low and not article))
+        places[tag].append(len(stack))
+        if tag in _BLOCK:
+            blocks.append(len(stack))
         stack.append(Element(tag, node, drop, article and not drop))
     if at < len(html):
         add(html[at:])
