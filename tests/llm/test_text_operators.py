@@ -205,6 +205,18 @@ def test_end_tags_find_elements_far_out(spark):
     ]) == ["Story one", "Story two cell goes on", "Story three"]
 
 
+def test_layout_names_do_not_hide_the_article(spark):
+    side = "<div class=sidebar>Much more text at the side than in the story</div>"
+    assert article_texts(spark, [
+        f"<html class='no-js menu-closed'><body><div class=has-sidebar><article>Story one</article>{side}</div>",
+        f"<body><div class=content-with-sidebar><p>Story two</p></div>{side}",
+        "<body><main><div class='post no-comments'>Story three</div><div class=comments>I too have much to say</div></main>",
+        "<body><div class=sidebar-open><article>Story four</article></div><div class=comments><article>I too have much to say</article></div>",
+        "<body><div>The story itself</div><div class=related><article>Teaser</article></div>",
+        "<body><div class=comments-open>Story six</div>",
+    ]) == ["Story one", "Story two", "Story three", "Story four", "The story itself", "Story six"]
+
+
 def test_quality_counts_and_held_out_accuracy(spark, empty):
     r = random.Random(3)
     good = [" ".join(r.choices(["river", "stone", "walks", "under", "bright", "sky", "and", "the"], k=60)) + f" n{i}" for i in range(300)]

@@ -39,10 +39,11 @@ _BLOCK = frozenset("""address article aside blockquote body br button center dd
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CHROME = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split())
 # Words of class, id or role names that mark a branch as something else than the article.
-_ROLE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?
+_ROLE = re.compile(r"""(^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?
     |disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|recommend\w*|related
     |repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])""",
                    re.I | re.X)
+_READERS = re.compile(r"comment|disqus|repl", re.I)
 _ENDS = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
          "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]),
          "option": frozenset(["option"])}
@@ -57,17 +58,38 @@ def _node(parent: int, tag: str, names: str) -> int:
 
 
 @lru_cache(maxsize=100_000)
-def _other_role(names: str) -> bool:
-    return bool(_ROLE.search(names))
+def _role(names: str) -> int:
+    """How surely the names tell another role than article text.
+
+    0: not at all. 1: a role's word later in a name, as in "has-sidebar", which may be
+    about the layout. 2: a name that starts with it. 3: one that starts with a word for
+    readers' comments, which can be longer than the article and be marked up like one.
+    """
+    sure = 0
+    for m in _ROLE.finditer(names):
+        sure = max(sure, 1 if m[1] in ("-", "_") else 3 if _READERS.match(m[0].strip()) else 2)
+    return sure
+
+
+class Branch:
+    """Part of a page whose text is taken or left as a whole, without the branches in it."""
+
+    __slots__ = ("outer", "named", "role", "article", "chars", "held", "open")
+
+    def __init__(self, outer: Branch | None, role: int = 0, article: bool = False):
+        self.outer, self.named = outer, role > 0
+        self.role = max(role, outer.role) if outer else role
+        self.article = article or bool(outer and outer.article)
+        self.chars, self.held, self.open = 0, 0, True
 
 
 class Element:
-    """An open element: its style-tree node, and whether its text is left out."""
+    """An open element: its style-tree node, and its branch unless its text is left out."""
 
-    __slots__ = ("tag", "node", "drop", "article", "children", "texts")
+    __slots__ = ("tag", "node", "branch", "children", "texts")
 
-    def __init__(self, tag: str, node: int, drop: bool, article: bool):
-        self.tag, self.node, self.drop, self.article = tag, node, drop, article
+    def __init__(self, tag: str, node: int, branch: Branch | None):
+        self.tag, self.node, self.branch = tag, node, branch
         self.children: list[str] = []
         self.texts: list[str] = []
 
@@ -76,21 +98,25 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
     """The page's article text; ``low`` holds the nodes whose branches go.
 
     Text counts as article text inside ``article`` or ``main`` elements; in a page
-    without such text, anywhere in it. ``closed`` collects the elements for counting.
+    without such text, anywhere in it. A branch whose names tell another role goes,
+    unless it holds most of that text. ``closed`` collects the elements for counting.
     """
-    stack = [Element("", 0, False, False)]
+    branches = [Branch(None)]
+    stack = [Element("", 0, branches[0])]
     places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements with a tag, in the stack
     blocks = [0]  # places of the open block elements
-    inside: list[str] = []
-    outside: list[str] = []
+    pieces: list[tuple[Branch | None, str]] = []
     at = 0
 
     def add(text: str) -> None:
         top = stack[-1]
-        if closed is not None and not text.isspace():
-            top.texts.append(text)
-        if not top.drop:
-            (inside if top.article else outside).append(text)
+        if not text.isspace():
+            if closed is not None:
+                top.texts.append(text)
+            if top.branch:
+                top.branch.chars += len(text)
+        if top.branch:
+            pieces.append((top.branch, text))
 
     def close() -> None:
         done = stack.pop()
@@ -110,8 +136,7 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
         if not tag:
             continue
         if tag in _BLOCK:
-            inside.append("\n<")
-            outside.append("\n<")
+            pieces.append((None, "\n<"))
         if m[2]:
             # An end tag does not reach out of a table cell, nor that of inline text out of its block.
             wall = (0 if tag in _TABLE else max(places[t][-1] if places[t] else 0 for t in ("td", "th"))
@@ -132,18 +157,49 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
         node = _node(top.node, tag, names)
-        article = top.article or tag in ("article", "main")
-        drop = (top.drop or tag in _CHROME or (tag == "header" and not top.article)
-                or bool(names and tag != "body" and _other_role(names)) or (node in low and not article))
+        branch = top.branch
+        if branch and (tag in _CHROME or (tag == "header" and not branch.article)
+                       or (node in low and not (branch.article or tag in ("article", "main")))):
+            branch = None
+        elif branch:
+            role = _role(names) if names and tag not in ("html", "body") else 0
+            article = tag in ("article", "main") and not branch.article
+            if role or article:
+                branch = Branch(branch, role, article)
+                branches.append(branch)
         places[tag].append(len(stack))
         if tag in _BLOCK:
             blocks.append(len(stack))
-        stack.append(Element(tag, node, drop, article and not drop))
+        stack.append(Element(tag, node, branch))
     if at < len(html):
         add(html[at:])
     while len(stack) > 1:
         close()
-    return _joined(inside) or _joined(outside)
+    return "" if closed is not None else _chosen(branches, pieces)
+
+
+def _chosen(branches: list[Branch], pieces: list[tuple[Branch | None, str]]) -> str:
+    """The text of article elements, else that of the whole page, without other roles.
+
+    A branch with another role stays if it holds more than half of the text in question.
+    Among article elements, text outside them that has no other role counts as well, so
+    teasers in a list of related articles do not stand in for a page's own text. Names
+    that surely tell another role count only where nothing else is left.
+    """
+    for article, most in ((True, 2), (False, 1), (False, 3)):
+        total = 0
+        for b in branches:
+            b.held = b.chars if b.role <= most and (b.article or not article) else 0
+            total += b.held or (b.chars if not b.role else 0)
+        for b in reversed(branches):
+            if b.outer:
+                b.outer.held += b.held
+        for b in branches:
+            b.open = (not b.outer or b.outer.open) and (not b.named or 2 * b.held > total)
+        text = _joined([t for b, t in pieces if b is None or (b.open and (b.article or not article))])
+        if text:
+            return text
+    return ""
 
 
 def _joined(pieces: list[str]) -> str:
