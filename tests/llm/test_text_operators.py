@@ -217,6 +217,16 @@ def test_layout_names_do_not_hide_the_article(spark):
     ]) == ["Story one", "Story two", "Story three", "Story four", "The story itself", "Story six"]
 
 
+def test_templates_inside_articles_go(spark):
+    page = ("<body><main><div class=x1><p>Our paper is free to read</p></div><h1>Title {i}</h1><p>It is <em>not</em> so, says {i}</p>"
+            "<div class=x2>{note}</div></main>")
+    texts = article_texts(spark, [page.replace("{i}", str(i)).replace("{note}", "Own words" if i == 7 else "Read on tomorrow")
+                                  for i in range(200)])
+    assert texts == [f"Title {i} It is not so, says {i}" + " Own words" * (i == 7) for i in range(200)]
+    copies = article_texts(spark, ["<body><article><p>One story at many addresses</p></article>"] * 12)
+    assert copies == ["One story at many addresses"] * 12
+
+
 def test_quality_counts_and_held_out_accuracy(spark, empty):
     r = random.Random(3)
     good = [" ".join(r.choices(["river", "stone", "walks", "under", "bright", "sky", "and", "the"], k=60)) + f" n{i}" for i in range(300)]

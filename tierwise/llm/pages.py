@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
@@ -74,35 +74,41 @@ def _role(names: str) -> int:
 class Branch:
     """Part of a page whose text is taken or left as a whole, without the branches in it."""
 
-    __slots__ = ("outer", "named", "role", "article", "chars", "held", "open")
+    __slots__ = ("outer", "named", "role", "article", "template", "chars", "held", "open", "gone")
 
-    def __init__(self, outer: Branch | None, role: int = 0, article: bool = False):
+    def __init__(self, outer: Branch | None, role: int = 0, article: bool = False, template: int | None = None):
         self.outer, self.named = outer, role > 0
         self.role = max(role, outer.role) if outer else role
         self.article = article or bool(outer and outer.article)
-        self.chars, self.held, self.open = 0, 0, True
+        self.template = template  # the node, if it may be one
+        self.chars, self.held, self.open, self.gone = 0, 0, True, False
 
 
 class Element:
     """An open element: its style-tree node, and its branch unless its text is left out."""
 
-    __slots__ = ("tag", "node", "branch", "children", "texts")
+    __slots__ = ("tag", "node", "branch", "counted", "children", "texts")
 
-    def __init__(self, tag: str, node: int, branch: Branch | None):
-        self.tag, self.node, self.branch = tag, node, branch
+    def __init__(self, tag: str, node: int, branch: Branch | None, counted: bool):
+        self.tag, self.node, self.branch, self.counted = tag, node, branch, counted
         self.children: list[str] = []
         self.texts: list[str] = []
 
 
-def read_page(html: str, low: frozenset[int], closed: list[Element] | None = None) -> str:
-    """The page's article text; ``low`` holds the nodes whose branches go.
+def read_page(html: str, low: Mapping[int, int], closed: list[Element] | None = None) -> str:
+    """The page's article text; ``low`` holds the template nodes and their usual texts.
+
+    Their branches go; inside an article element, only blocks with the usual text do, so
+    that neither words of a sentence nor a page's own text in a template's place is lost.
 
     Text counts as article text inside ``article`` or ``main`` elements; in a page
     without such text, anywhere in it. A branch whose names tell another role goes,
     unless it holds most of that text. ``closed`` collects the elements for counting.
     """
     branches = [Branch(None)]
-    stack = [Element("", 0, branches[0])]
+    stack = [Element("", 0, branches[0], closed is not None)]
+    templates: set[int] = set()
+    usual: defaultdict[int, list[str]] = defaultdict(list)  # texts of possible templates
     places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements with a tag, in the stack
     blocks = [0]  # places of the open block elements
     pieces: list[tuple[Branch | None, str]] = []
@@ -111,7 +117,7 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
     def add(text: str) -> None:
         top = stack[-1]
         if not text.isspace():
-            if closed is not None:
+            if top.counted:
                 top.texts.append(text)
             if top.branch:
                 top.branch.chars += len(text)
@@ -125,6 +131,9 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
             blocks.pop()
         if closed is not None:
             closed.append(done)
+        elif done.branch and done.node == done.branch.template:
+            usual[done.node] += done.texts
+        if done.counted:
             # A node's text is that of its whole branch, so no branch hides varied text.
             stack[-1].texts.append(str(_digest(" ".join(done.texts))) if done.texts else "")
 
@@ -157,46 +166,55 @@ def read_page(html: str, low: frozenset[int], closed: list[Element] | None = Non
             continue
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[4])) if m[4] else ""
         node = _node(top.node, tag, names)
-        branch = top.branch
-        if branch and (tag in _CHROME or (tag == "header" and not branch.article)
-                       or (node in low and not (branch.article or tag in ("article", "main")))):
+        branch, counted = top.branch, top.counted
+        if branch and (tag in _CHROME or (tag == "header" and not branch.article)):
             branch = None
         elif branch:
+            template = node if node in low and (tag in _BLOCK or not branch.article) else None
+            if template is not None and not (branch.article or tag in ("article", "main")):
+                templates.add(node)
             role = _role(names) if names and tag not in ("html", "body") else 0
             article = tag in ("article", "main") and not branch.article
-            if role or article:
-                branch = Branch(branch, role, article)
+            if role or article or template is not None:
+                branch = Branch(branch, role, article, template)
                 branches.append(branch)
+                counted = counted or template is not None
         places[tag].append(len(stack))
         if tag in _BLOCK:
             blocks.append(len(stack))
-        stack.append(Element(tag, node, branch))
+        stack.append(Element(tag, node, branch, counted))
     if at < len(html):
         add(html[at:])
     while len(stack) > 1:
         close()
-    return "" if closed is not None else _chosen(branches, pieces)
+    if closed is not None:
+        return ""
+    templates.update(node for node, texts in usual.items() if _digest(" ".join(texts)) == low[node])
+    return _chosen(branches, pieces, templates)
 
 
-def _chosen(branches: list[Branch], pieces: list[tuple[Branch | None, str]]) -> str:
+def _chosen(branches: list[Branch], pieces: list[tuple[Branch | None, str]], templates: set[int]) -> str:
     """The text of article elements, else that of the whole page, without other roles.
 
     A branch with another role stays if it holds more than half of the text in question.
     Among article elements, text outside them that has no other role counts as well, so
     teasers in a list of related articles do not stand in for a page's own text. Names
-    that surely tell another role count only where nothing else is left.
+    that surely tell another role count only where nothing else is left. Branches of
+    ``templates`` go, but an article without other text, such as one of many copies, stays.
     """
-    for article, most in ((True, 2), (False, 1), (False, 3)):
+    for article, most, whole in ((True, 2, False), (True, 2, True), (False, 1, False), (False, 3, False)):
+        for b in branches:
+            b.gone = not whole and (b.template in templates or bool(b.outer and b.outer.gone))
         total = 0
         for b in branches:
-            b.held = b.chars if b.role <= most and (b.article or not article) else 0
+            b.held = b.chars if b.role <= most and not b.gone and (b.article or not article) else 0
             total += b.held or (b.chars if not b.role else 0)
         for b in reversed(branches):
             if b.outer:
                 b.outer.held += b.held
         for b in branches:
             b.open = (not b.outer or b.outer.open) and (not b.named or 2 * b.held > total)
-        text = _joined([t for b, t in pieces if b is None or (b.open and (b.article or not article))])
+        text = _joined([t for b, t in pieces if b is None or (b.open and not b.gone and (b.article or not article))])
         if text:
             return text
     return ""
@@ -218,7 +236,7 @@ def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple, int] = {}
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             elements: list[Element] = []
-            read_page(html or "", frozenset(), elements)
+            read_page(html or "", {}, elements)
             seen: dict[int, tuple[list[str], list[str]]] = {}
             for e in elements:
                 layout, texts = seen.setdefault(e.node, ([], []))
@@ -233,9 +251,9 @@ def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
-    """Importance from 0 to 1 of every style-tree node: host, node, pages, importance.
+    """Importance from 0 to 1 of every style-tree node: host, node, pages, importance, usual.
 
-    It is the larger of two entropies over the host's pages, that of the node's layouts
+    ``usual`` is the digest of the text that most pages have there. The importance is the larger of two entropies over the host's pages, that of the node's layouts
     and that of its texts, each divided by its largest possible value. ``pages`` has host
     and html. Each kind of variant is counted before any row is shuffled, so one host
     with most of the pages spreads over all tasks.
@@ -245,20 +263,23 @@ def node_importance(pages: DataFrame) -> DataFrame:
     def spread(column: str) -> DataFrame:
         each = counts.groupBy("host", "node", column).agg(F.sum("pages").alias("c"))
         return each.groupBy("host", "node").agg(
-            F.sum("c").alias("pages"), F.sum(F.col("c") * F.log("c")).alias("s")).select(
-            "host", "node", "pages", F.when(F.col("pages") > 1, 1 - F.col("s") / F.col("pages") / F.log("pages"))
+            F.sum("c").alias("pages"), F.sum(F.col("c") * F.log("c")).alias("s"),
+            F.max_by(column, F.struct("c", column)).alias("usual")).select(
+            "host", "node", "pages", "usual", F.when(F.col("pages") > 1, 1 - F.col("s") / F.col("pages") / F.log("pages"))
             .otherwise(1.0).alias(column))
 
-    both = spread("layout").join(spread("content").drop("pages"), ["host", "node"])
-    return both.select("host", "node", "pages", F.greatest("layout", "content").alias("importance"))
+    both = spread("layout").drop("usual").join(spread("content").drop("pages"), ["host", "node"])
+    return both.select("host", "node", "pages", F.greatest("layout", "content").alias("importance"), "usual")
 
 
 def extract_articles(pages: DataFrame, low: float = LOW_IMPORTANCE, min_pages: int = MIN_PAGES) -> DataFrame:
     """The main text of every page: page_id, url, text.
 
-    ``pages`` has page_id, url and html. Branches outside an article element whose
-    importance is below ``low`` go, if at least ``min_pages`` pages of the host have them;
-    so do menus, headers, footers, forms, adverts, notices and comments. Character
+    ``pages`` has page_id, url and html. Branches whose importance is below ``low`` go, if
+    at least ``min_pages`` pages of the host have them; inside an article element these are
+    blocks with the same text as on most pages, unless it has no other text. Menus, headers,
+    footers, forms, adverts, notices and comments go too, but a branch that only its names
+    mark as such stays if it holds most of the page's article text. Character
     references are decoded, white space in a block becomes one space, and blocks are
     joined by one space. A null or empty page, or one without article text, gives an
     empty text. Pages without a url form a site of their own. One row for each input
@@ -267,11 +288,11 @@ def extract_articles(pages: DataFrame, low: float = LOW_IMPORTANCE, min_pages: i
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[\w+.-]*:?//([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", host.alias("host"))
     templates = (node_importance(pages).filter((F.col("importance") < low) & (F.col("pages") >= min_pages))
-                 .groupBy("host").agg(F.collect_set("node").alias("low")))
+                 .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("node", "usual"))).alias("low")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html", 4 << 20):
-            texts = [read_page(html or "", frozenset(nodes or ()))
+            texts = [read_page(html or "", dict(nodes or ()))
                      for html, nodes in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                   names=["page_id", "url", "text"])
