@@ -124,18 +124,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 
 def test_mixing_stays_within_one_block_of_its_targets(docs, empty):
-    weights = {"a": 5.0, "b": 3.0, "c": 2.0, None: 0.7}
-    stretches = schedule(dict.fromkeys(weights, 400), weights)
-    order = {}
-    for source, first, n, start, length, slots in stretches:
-        for k in range(n):
-            order[start + k // len(slots) * length + slots[k % len(slots)]] = source
-    assert sorted(order) == list(range(1600))
-    seen: Counter = Counter()
-    for t in range(700):
-        seen[order[t]] += 1
+    many = {f"d{i}": 1.0 for i in range(1500)} | {"big": 750.0}
+    for weights, n in (({"a": 5.0, "b": 3.0, "c": 2.0, None: 0.7}, 3000), ({"a": 1.0, "b": 1.0, "c": 1.0}, 20000), (many, 30)):
+        blocks = {s: int(n * w) for s, w in weights.items()}
+        slots = schedule(blocks, weights)
+        assert np.array_equal(np.sort(np.concatenate(list(slots.values()))), np.arange(sum(blocks.values())))
         for s, w in weights.items():
-            assert abs(seen[s] - (t + 1) * w / sum(weights.values())) < 1.8 if s is None else 1.01 + t / 1000
+            share = w / sum(weights.values())
+            k = np.arange(blocks[s])
+            # Just before and just after each of its blocks a source is farthest from its target.
+            assert np.max(np.array(slots[s]) * share - k) < 1 + 1e-6
+            assert np.max(k + 1 - (np.array(slots[s]) + 1) * share) < 1 + 1e-6
+    uneven = schedule({"a": 10, "b": 1000, "c": 400}, {"a": 1.0, "b": 1.0, "c": 1.0})
+    assert uneven["a"][-1] < 31 and abs(uneven["c"][-1] - 809) < 3
     mixed = mix_sources(docs, block_docs=4)
     rows = mixed.collect()
     assert sorted(r.doc_id for r in rows) == sorted(r[0] for r in corpus())

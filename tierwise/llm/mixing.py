@@ -3,87 +3,55 @@
 Each source is cut into blocks of equally many documents. With weight w, a source's
 block k (from 0) is released at time floor(k / w) and due by ceil((k + 1) / w); in each
 time slot the released block with the earliest deadline goes next. This keeps every
-source within one block of its target at all times. Weights are fractions of a fixed
-period, so the order repeats: one period is worked out, and all blocks follow from it
-by arithmetic on their own number.
+source within one block of its target at all times, however long the output is.
 
 When a source runs out, the others go on by their weights among themselves, so every
-document is used exactly once.
+document is used exactly once. Times are therefore kept on a clock that runs faster the
+less weight is left: on it, a block's release and deadline never change.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_DOCS = 32
-PERIOD = 1000
+PLAN_BLOCKS = 1000
 GROUP_DOCS = 50_000
 
 
-def block_shares(weights: Mapping[str | None, float], period: int = PERIOD) -> dict[str | None, int]:
-    """Slots of each source in a period: proportional, at least one, summing to its length."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (shares[s] - exact[s], s is None, s or ""))
-    for k in range(period - sum(shares.values())):
-        shares[order[k % len(order)]] += 1
-    while sum(shares.values()) > period:
-        shares[max(shares, key=lambda s: (shares[s] - exact[s] if shares[s] > 1 else -period, shares[s]))] -= 1
-    return shares
-
-
-def period_slots(shares: Mapping[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of one period that earliest-deadline-first gives to each source."""
-    period = sum(shares.values())
-    order = sorted(shares, key=lambda s: (s is None, s or ""))
-    waiting = [(0, n) for n in range(len(order))]  # (release, source); its next block
-    ready: list[tuple[int, int]] = []  # (deadline, source)
-    slots: dict[str | None, list[int]] = {s: [] for s in order}
-    heapq.heapify(waiting)
-    for now in range(period):
-        while waiting and waiting[0][0] <= now:
+def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float]) -> dict[str | None, array]:
+    """The time slots of each source's blocks, in their order."""
+    order = sorted(blocks, key=lambda s: (s is None, s or ""))
+    ends = sorted((blocks[s] / weights[s], weights[s]) for s in order)  # when a source runs out, on the clock
+    left = list(accumulate(w for _, w in reversed(ends)))[::-1]
+    slots = {s: array("q") for s in order}
+    waiting = [(0.0, n) for n in range(len(order))]  # (release, source); its next block
+    ready: list[tuple[float, int]] = []  # (deadline, source)
+    out, clock, since = 0, 0.0, 0.0  # sources that ran out; the clock and the slot when the last one did
+    for slot in range(sum(blocks.values())):
+        while out < len(ends) - 1 and since + (ends[out][0] - clock) * left[out] <= slot + 1:
+            since += (ends[out][0] - clock) * left[out]
+            clock = ends[out][0]
+            out += 1
+        now = clock + (slot + 1 - since) / left[out]
+        while waiting and (waiting[0][0] < now or not ready):
             _, n = heapq.heappop(waiting)
-            k, share = len(slots[order[n]]), shares[order[n]]
-            heapq.heappush(ready, (-(-(k + 1) * period // share), n))
+            heapq.heappush(ready, ((len(slots[order[n]]) + 1) / weights[order[n]], n))
         _, n = heapq.heappop(ready)
         own = slots[order[n]]
-        own.append(now)
-        if len(own) < shares[order[n]]:
-            heapq.heappush(waiting, (len(own) * period // shares[order[n]], n))
+        own.append(slot)
+        if len(own) < blocks[order[n]]:
+            heapq.heappush(waiting, (len(own) / weights[order[n]], n))
     return slots
 
 
-def schedule(blocks: Mapping[str | None, int], weights: Mapping[str | None, float],
-             period: int = PERIOD) -> list[tuple[str | None, int, int, int, int, list[int]]]:
-    """Stretches of the schedule: source, its first block, block count, start, length, slots.
-
-    A stretch lasts until a source runs out; the next one shares its time among the rest.
-    There are at most as many stretches as sources.
-    """
-    done = dict.fromkeys(blocks, 0)
-    start, rows = 0, []
-    while left := {s: blocks[s] - done[s] for s in blocks if blocks[s] > done[s]}:
-        shares = block_shares({s: weights[s] for s in left}, period)
-        slots, length = period_slots(shares), sum(shares.values())
-        ends = {s: (n - 1) // shares[s] * length + slots[s][(n - 1) % shares[s]] + 1 for s, n in left.items()}
-        end = min(ends.values())
-        for s in left:
-            whole, rest = divmod(end, length)
-            n = whole * shares[s] + sum(x < rest for x in slots[s])
-            if n:
-                rows.append((s, done[s], n, start, length, slots[s]))
-                done[s] += n
-        start += end
-    return rows
-
-
 def _numbered(docs: DataFrame, seed: int) -> DataFrame:
     """Each document's number within its source, in a shuffled order that never changes.
 
@@ -105,18 +73,18 @@ def _numbered(docs: DataFrame, seed: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
-                block_docs: int = BLOCK_DOCS, period: int = PERIOD, seed: int = 1) -> DataFrame:
+                block_docs: int = BLOCK_DOCS, seed: int = 1) -> DataFrame:
     """All documents with the block and time slot that mixing gives them.
 
     ``docs`` needs doc_id and source; all its columns stay, and ``block`` (within the
     source), ``slot`` and ``place`` (within the slot) are added. Reading by slot, then
-    place gives the mixed order. ``weights`` holds a positive target for each source,
-    rounded to slots of a period; a source that it leaves out takes the smallest target
+    place gives the mixed order. ``weights`` holds a positive target for each source;
+    a source that it leaves out takes the smallest target
     in it. Without weights, a source's target is the square root of its number of
     documents, which gives small sources a larger part early on.
 
     A null source is a source of its own. Rows that repeat an id keep a row each. The
-    list of sources passes through the driver, the documents do not.
+    slots of all blocks pass through the driver, the documents do not.
     """
     counts = {r.source: r.n for r in docs.groupBy("source").agg(F.count("*").alias("n")).collect()}
     least = min(weights.values()) if weights else 1.0
@@ -124,17 +92,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     spark = docs.sparkSession
     blocks = {s: -(-n // block_docs) for s, n in counts.items()}
     plan = spark.createDataFrame(
-        schedule(blocks, goal, period),
-        "_source string, _first long, _blocks long, _from long, _length long, _slots array<long>")
-    own = F.col("source").eqNullSafe(F.col("_source"))
-    here = (F.col("block") >= F.col("_first")) & (F.col("block") < F.col("_first") + F.col("_blocks"))
-    k = F.col("block") - F.col("_first")
-    slot = F.expr("_from + (block - _first) div size(_slots) * _length + "
-                  "element_at(_slots, cast((block - _first) % size(_slots) as int) + 1)")
-    ranges = _numbered(docs, seed).withColumns(
+        [(s, at // PLAN_BLOCKS, slots[at:at + PLAN_BLOCKS].tolist())
+         for s, slots in schedule(blocks, goal).items() for at in range(0, len(slots), PLAN_BLOCKS)],
+        "_source string, _part long, _slots array<long>")
+    numbered = _numbered(docs, seed).withColumns(
         {"block": F.expr(f"_seq div {block_docs}"), "place": (F.col("_seq") % block_docs).cast("int")})
-    return (ranges.join(plan, own & here & (k >= 0)).withColumn("slot", slot)
-            .drop("_seq", *plan.columns))
+    own = F.col("source").eqNullSafe(F.col("_source")) & (F.expr(f"block div {PLAN_BLOCKS}") == F.col("_part"))
+    slot = F.expr(f"element_at(_slots, cast(block % {PLAN_BLOCKS} as int) + 1)")
+    return numbered.join(F.broadcast(plan), own).withColumn("slot", slot).drop("_seq", *plan.columns)
 
 
 def mixed_order(docs: DataFrame, **options) -> DataFrame:
