@@ -47,8 +47,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The subword ids of every document, as little-endian unsigned 32-bit integers."""
-    return encode_text(docs).select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"))
+    """The subword ids of every document, as little-endian unsigned 32-bit integers.
+
+    Sorted by ``position``, the documents are in mixed order.
+    """
+    return encode_text(docs, keep=("position",)).select("doc_id", "position", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

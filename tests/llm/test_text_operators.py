@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tierwise.llm.chat import rotate_perspectives
 from tierwise.llm.components import components
 from tierwise.llm.licences import PHRASES, scan_licences
@@ -324,3 +325,14 @@ def test_token_files_round_trip(spark, docs, empty, tmp_path):
     assert len(list((tmp_path / "tokens").glob("*.ids"))) > 1
     nothing = write_token_files(empty, str(tmp_path / "none"))
     assert read_token_files(nothing, str(tmp_path / "none")).count() == 0
+
+
+@needs_tokenizers
+def test_encoded_documents_keep_the_mixed_order(spark, docs, tmp_path):
+    order = [r.doc_id for r in mix_sources(docs).orderBy("slot", "place").collect()]
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    # Later files are larger, so they are read first.
+    for i, part in enumerate(["position < 20", "position >= 20 and position < 60", "position >= 60"]):
+        mixed.filter(part).coalesce(1).write.parquet(str(tmp_path / f"part={i}"))
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path)), "")
+    assert [r.doc_id for r in encoded.orderBy("position").collect()] == order

@@ -102,10 +102,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     return numbered.join(F.broadcast(plan), own).withColumn("slot", slot).drop("_seq", *plan.columns)
 
 
-def mixed_order(docs: DataFrame, **options) -> DataFrame:
-    """The documents with their own columns alone, stored in mixed order."""
-    mixed = mix_sources(docs, **options)
-    return mixed.orderBy("slot", "place").select(docs.columns)
+def mixed_order(docs: DataFrame, block_docs: int = BLOCK_DOCS, **options) -> DataFrame:
+    """The documents stored in mixed order, with their own columns and ``position``.
+
+    Stored files are not always read in their order; sorting by position restores it.
+    Positions are unique and leave gaps where a source's last block is not full.
+    """
+    mixed = mix_sources(docs, block_docs=block_docs, **options)
+    position = (F.col("slot") * block_docs + F.col("place")).alias("position")
+    return mixed.orderBy("slot", "place").select(*docs.columns, position)
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -302,17 +302,18 @@ def _encoder(name: str) -> Encoder:
 
 
 def encode_text(docs: DataFrame, model: str | None = None, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Ids of every whole text, with begin and end ids, and the text they decode to.
 
     ``model`` is the path of a SentencePiece BPE model on the driver, by default in the
     folder named by TOKENIZER_DIR; Spark hands it to the executors. Returns doc_id, ids
     (little-endian unsigned 32-bit integers) and decoded, one row for each input row.
-    A null or empty text has the begin and end ids only. Other columns are dropped.
+    A null or empty text has the begin and end ids only. Of the other columns, those in ``keep`` stay.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     docs.sparkSession.sparkContext.addFile(path)
     name = os.path.basename(path)
+    kept = ENCODED + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
@@ -322,11 +323,11 @@ def encode_text(docs: DataFrame, model: str | None = None, id_col: str = "doc_id
             packed = pa.Array.from_buffers(pa.large_binary(), len(counts), [
                 None, pa.py_buffer(at.astype(np.int64).tobytes()), pa.py_buffer(ids.astype("<u4").tobytes())])
             yield pa.record_batch([batch.column(0), packed.cast(pa.binary()),
-                                   pa.array(encoder.decode(ids, counts), pa.string())],
-                                  names=["doc_id", "ids", "decoded"])
+                                   pa.array(encoder.decode(ids, counts), pa.string()), *batch.columns[2:]],
+                                  names=["doc_id", "ids", "decoded", *keep])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.col(text_col).alias("text")).mapInArrow(run, ENCODED)
+                       F.col(text_col).alias("text"), *keep).mapInArrow(run, kept)
 
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
