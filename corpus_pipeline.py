@@ -15,29 +15,43 @@ from pyspark.sql import functions as F
 from tierwise.llm.mixing import mixed_order
 from tierwise.llm.near_duplicates import near_duplicate_groups
 from tierwise.llm.pieces import encode_text
-from tierwise.llm.quality import quality_rules
+from tierwise.llm.quality import good_documents
 from tierwise.llm.substrings import remove_repeated_passages
 from tierwise.storage import cut_lineage
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_id`` of their own, in stored order.
+
+    A doc_id may be null or stand in several rows, so stages tell rows apart by this.
+    It is stored before use, because a row computed again could get another one.
+    """
+    if "row_id" in docs.columns:
+        return docs
+    return cut_lineage(docs.withColumn("row_id", F.monotonically_increasing_id()), "row-ids")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    verdicts = quality_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules, with a ``row_id`` for the next stages."""
+    good = good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return good if "row_id" in docs.columns else good.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.filter("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    docs = with_row_ids(docs)
+    groups = near_duplicate_groups(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    firsts = groups.filter("component_id = doc_id").select(F.col("doc_id").alias("row_id"))
+    return docs.join(firsts, "row_id", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those left empty go."""
-    cleaned = remove_repeated_passages(docs).filter("n_removed > 0").select(
-        "doc_id", F.col("text").alias("_text"))
+    docs = with_row_ids(docs)
+    cleaned = remove_repeated_passages(docs.select(F.col("row_id").alias("doc_id"), "text")).filter(
+        "n_removed > 0").select(F.col("doc_id").alias("row_id"), F.col("text").alias("_text"))
     text = F.coalesce("_text", "text")
-    return (docs.join(cleaned, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
+    return (docs.join(cleaned, "row_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")})
             .filter("text != ''").select(docs.columns))
 
 

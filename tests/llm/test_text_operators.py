@@ -336,3 +336,17 @@ def test_encoded_documents_keep_the_mixed_order(spark, docs, tmp_path):
         mixed.filter(part).coalesce(1).write.parquet(str(tmp_path / f"part={i}"))
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path)), "")
     assert [r.doc_id for r in encoded.orderBy("position").collect()] == order
+
+
+def test_stages_keep_rows_with_null_and_repeated_ids(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    own = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    texts = [(None, own[0]), (None, own[1]), (7, own[2]), (7, own[2]), (7, own[3] + " " + " ".join(own[0].split()[:20])), (7, "few words")]
+    docs = spark.createDataFrame([(i, t, "s", len(t)) for i, t in texts], "doc_id long, text string, source string, n_chars long").coalesce(1)
+    good = corpus_pipeline.keep_good_text(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in good.collect()) == sorted(t for _, t in texts[:5])
+    single = corpus_pipeline.keep_one_of_each_group(spark, docs.limit(5), "")
+    assert sorted(r.text for r in single.collect()) == sorted({t for _, t in texts[:5]})
+    cleaned = corpus_pipeline.drop_repeated_passages(spark, single, "")
+    assert sorted((str(r.doc_id), r.text) for r in cleaned.collect()) == [("7", own[2]), ("7", own[3]), ("None", own[0]), ("None", own[1])]
+    assert corpus_pipeline.mix(spark, cleaned, "").count() == 4

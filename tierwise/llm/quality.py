@@ -207,6 +207,22 @@ def quality_rules(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FR
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, RESULT)
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM,
+                   per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, with all their columns.
+
+    Each row is judged where it stands, so null and repeated ids make no difference.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_quality_model(docs, labels, per_class))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.small_batches(batches, "text", 2 << 20):
+            verdicts = _assess(batch.select(["doc_id", "text"]), shared.value, keep_from)
+            yield batch.filter(verdicts.column(verdicts.schema.get_field_index("kept")))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts and verdict of every document, with the labelled rows as examples."""
     return quality_rules(spark.read.parquet(f"{sf_dir}/documents.parquet"),
