@@ -168,6 +168,21 @@ def test_licence_phrases_by_word_places(spark):
     assert rows[10].labels == "mit"
 
 
+def test_licence_notices_as_published(spark):
+    notices = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 3.0 United States License": "cc-by-nc-sa",
+        "Creative Commons Attribution-NoDerivatives 4.0 International Public License": "cc-by-nd",
+        "See https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa", "License: MIT": "mit", "GPLv3": "gpl",
+        "Licensed under the Apache License, Version 2.0 (the \"License\")": "apache,apache-2.0", "BSD-3-Clause": "bsd-3-clause",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "bsd",
+        "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl", "We walk under the bridge": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licences(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(notices)} == notices
+
+
 def test_articles_without_templates(spark):
     page = ("<!DOCTYPE html><html><head><title>T</title><script>var a='</p><article>x';</script></head><body>"
             "<nav><ul><li>Menu {i}</ul></nav><header>Site</header><div class='promo'>same words</div>"

@@ -48,16 +48,31 @@ NAMES = [
     ("isc", r"isc"), ("zlib", r"zlib(?: libpng)?"), ("boost", r"boost(?: software)?"), ("python", r"(?:python software foundation|psf)"),
     ("php", r"php"), ("ruby", r"ruby"), ("postgresql", r"postgresql"), ("openssl", r"openssl"), ("wtfpl", r"wtfpl"),
     ("ofl", r"(?:sil )?open font"), ("cc0", r"(?:cc0|creative commons zero)"),
-    ("cc-by-nc-sa", r"(?:creative commons|cc) (?:by nc sa|attribution noncommercial sharealike)"),
-    ("cc-by-nc-nd", r"(?:creative commons|cc) (?:by nc nd|attribution noncommercial noderivs)"),
-    ("cc-by-nc", r"(?:creative commons|cc) (?:by nc|attribution noncommercial)"),
-    ("cc-by-nd", r"(?:creative commons|cc) (?:by nd|attribution noderivs)"),
-    ("cc-by-sa", r"(?:creative commons|cc) (?:by sa|attribution sharealike)"),
+    ("cc-by-nc-sa", r"(?:creative commons|cc) (?:by nc sa|attribution non ?commercial share ?alike)"),
+    ("cc-by-nc-nd", r"(?:creative commons|cc) (?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?)"),
+    ("cc-by-nc", r"(?:creative commons|cc) (?:by nc|attribution non ?commercial)"),
+    ("cc-by-nd", r"(?:creative commons|cc) (?:by nd|attribution no ?deriv(?:ative)?s?(?: works)?)"),
+    ("cc-by-sa", r"(?:creative commons|cc) (?:by sa|attribution share ?alike)"),
     ("cc-by", r"(?:creative commons|cc) (?:by|attribution)"), ("cc", r"creative commons"),
     ("unlicense", r"unlicense"), ("odbl", r"open (?:database|data commons)"), ("ms-pl", r"(?:microsoft|ms) public"),
     ("sspl", r"(?:server side public|sspl)"), ("busl", r"business source"), ("elastic", r"elastic"),
 ]
 
+# Licences whose version follows the word "license", with their names before it.
+VERSIONS = [("apache-2.0", r"apache(?: software)?", "2(?: 0)?"), ("apache-1.1", r"apache(?: software)?", "1 1"),
+            ("mpl-1.1", r"mozilla public", "1 1")]
+
+# Identifiers that count on their own: label, first word, words after it.
+IDENTIFIERS = [
+    *[(name, name + version, "") for name in ("gpl", "lgpl", "agpl") for version in ("", "v1", "v2", "v3")],
+    *[(name, name, "") for name in ("cc0", "0bsd", "wtfpl", "unlicense", "cddl", "eupl", "sspl")],
+    ("apache-2.0", "apache", "2 0"), ("apache-1.1", "apache", "1 1"), ("mpl-1.1", "mpl", "1 1"), ("mpl", "mpl", "2 0"),
+    ("epl", "epl", "[12] 0"), *[(f"bsd-{n}-clause", "bsd", f"{n} clause") for n in (2, 3, 4)],
+    *[("cc-" + kind.replace(" ", "-"), word, before + kind) for kind in ("by nc sa", "by nc nd", "by nc", "by nd", "by sa", "by")
+      for word, before in (("cc", ""), ("creativecommons", "org licenses "))],
+    ("cc0", "creativecommons", "org publicdomain zero"),
+]
+
 # Sentences that identify a licence text by its own words, around a keyword.
 SENTENCES = [
     Rule("mit", "permission", r"", r"is hereby granted free of charge to any person obtaining", 1.0),
@@ -67,6 +82,7 @@ SENTENCES = [
     Rule("gpl", "redistribute", r"free software you can", r"it and or modify it", 0.9),
     Rule("zlib", "warranty", r"without any express or implied", r"in no event will the authors", 0.9),
     Rule("unlicense", "unencumbered", r"free and", r"software released into the public domain", 1.0),
+    Rule("cc0", "waived", r"", r"all copyright and related or neighbou?ring rights", 1.0),
     Rule("public-domain", "domain", r"(?:in|into|to) the public", r"", 0.6),
     Rule("proprietary", "reserved", r"all rights", r"", 0.4),
 ]
@@ -75,13 +91,20 @@ SENTENCES = [
 def signature_rules() -> list[Rule]:
     """All rules in order: whole sentences, then each licence name in each way of citing it."""
     rules = list(SENTENCES)
+    rules += [Rule(label, word, name, rf"(?:version |v ?)?{version}", 0.9)
+              for label, name, version in VERSIONS for word in ("license", "licence")]
     for label, name in NAMES:
+        # As in "Attribution 3.0 United States License" and "BSD-style license".
+        more = r"(?: [1-4] [0-9](?: [a-z]+){0,3})?" if label.startswith("cc") else r"(?: v?[0-9](?: [0-9])?)?(?: style)?"
         for word in ("license", "licence"):
             rules.append(Rule(label, word, rf"spdx {name}", r"identifier", 1.0))
-            rules.append(Rule(label, word, name, r"", 0.8))
+            rules.append(Rule(label, word, name + more, r"", 0.8))
             rules.append(Rule(label, word, r"spdx", rf"identifier {name}", 1.0))
         for word in ("licensed", "released", "distributed"):
-            rules.append(Rule(label, word, r"", rf"under (?:the )?(?:terms of )?(?:the )?{name}", 0.9))
+            rules.append(Rule(label, word, r"", rf"under (?:the )?(?:terms of )?(?:the |an? )?{name}", 0.9))
+    # "License: MIT" comes last, so that a name before the word counts first.
+    rules += [Rule(label, word, r"", name, 0.6) for label, name in NAMES for word in ("license", "licence")]
+    rules += [Rule(label, word, r"", after, 0.6) for label, word, after in IDENTIFIERS]
     return rules
 
 
