@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.storage import ship_package
+
 BATCH_BYTES = 8 << 20
 BUCKET_KEYS = 2 << 20
 
@@ -44,6 +46,7 @@ class Corpus(NamedTuple):
 
 def batched(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Corpus:
     """Deal documents into batches of about eight megabytes of text by a hash of their id."""
+    ship_package(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = max(1, math.ceil(size / BATCH_BYTES))
     dealt = docs.select(F.pmod(F.xxhash64(id_col), F.lit(n)).alias("batch"),

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tierwise.storage import ship_package
+
 NEAREST = 20
 SHARD_ROWS = 20_000
 QUERY_ROWS = 2_000
@@ -134,6 +136,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST,
     row counts once. Each shard's tree meets each block of queries in one task of bounded
     size, and only the ``k`` best of every shard are brought together.
     """
+    ship_package(vectors.sparkSession)
     vectors = usable(vectors).dropDuplicates(["vec_id"]).withColumn("dims", F.size("embedding"))
     queries = usable(queries).dropDuplicates(["vec_id"]).withColumn("dims", F.size("embedding"))
     longest2 = F.expr("aggregate(embedding, 0D, (a, x) -> a + x * x)")

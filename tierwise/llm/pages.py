@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.words import small_batches
+from tierwise.storage import ship_package
 
 MIN_PAGES = 10
 LOW_IMPORTANCE = 0.2
@@ -258,6 +259,7 @@ def node_importance(pages: DataFrame) -> DataFrame:
     and html. Each kind of variant is counted before any row is shuffled, so one host
     with most of the pages spreads over all tasks.
     """
+    ship_package(pages.sparkSession)
     counts = pages.select("host", "html").mapInArrow(_page_nodes, NODES)
 
     def spread(column: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm.words import small_batches, text_buffer
+from tierwise.storage import ship_package
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -312,6 +313,7 @@ def encode_text(docs: DataFrame, model: str | None = None, id_col: str = "doc_id
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     docs.sparkSession.sparkContext.addFile(path)
+    ship_package(docs.sparkSession)
     name = os.path.basename(path)
     kept = ENCODED + "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
 

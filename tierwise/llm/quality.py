@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.llm import words as W
+from tierwise.storage import ship_package
 
 BITS = 17
 SAMPLE_PER_CLASS = 2000
@@ -129,6 +130,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = SAMPL
     run. Labels without a quality or a document are ignored. Without documents of both
     kinds there is no model, and the result is None.
     """
+    ship_package(docs.sparkSession)
     ids = labels.filter("quality is not null and doc_id is not null").select("doc_id", (F.col("quality") > 0).alias("good"))
     order = F.xxhash64(F.lit(7), "doc_id")
     picked = ids.filter("good").orderBy(order, "doc_id").limit(per_class).union(

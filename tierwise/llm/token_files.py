@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tierwise.llm.words import small_batches
-from tierwise.storage import cut_lineage, new_table_path
+from tierwise.storage import cut_lineage, new_table_path, ship_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -122,6 +122,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     spark = docs.sparkSession
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     spark.sparkContext.addFile(path)
+    ship_package(spark)
     model = os.path.basename(path)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

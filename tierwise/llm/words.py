@@ -63,12 +63,13 @@ def text_buffer(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return text[at[0]:at[-1]], at - at[0]
 
 
-def word_hashes(text: np.ndarray, offsets: np.ndarray, lower: bool = False
-                ) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: np.ndarray, offsets: np.ndarray, lower: bool = False,
+                gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and the number of words of each row.
 
     The text is taken in slices cut between words, so temporary arrays stay small
-    however long a row is. ``lower`` treats A-Z as a-z.
+    however long a row is. ``lower`` treats A-Z as a-z. ``gaps`` tells for each byte
+    whether it parts words.
     """
     table = _BYTE_LOWER if lower else _BYTE
     found, starts_at = [], []
@@ -76,13 +77,13 @@ def word_hashes(text: np.ndarray, offsets: np.ndarray, lower: bool = False
     while begin < len(text):
         end = min(begin + _SLICE, len(text))
         while end < len(text):
-            gap = np.flatnonzero(_SPACE[text[begin:end]])
+            gap = np.flatnonzero(gaps[text[begin:end]])
             if len(gap):
                 end = begin + int(gap[-1]) + 1
                 break
             end = min(end + _SLICE, len(text))
         part = text[begin:end]
-        inside = ~_SPACE[part]
+        inside = ~gaps[part]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         last = inside.copy()
