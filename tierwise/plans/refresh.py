@@ -1,28 +1,69 @@
-"""Refreshing a stored lead fact after payments change, without a rebuild.
+"""Refreshing a stored lead fact after any source table changed, without a rebuild.
 
-The stored fact is partitioned by a hash bucket of the lead id. Changed
-payments name loans; the stored rows on those loans name the affected leads;
-only those leads' rows are recomputed from current data, and only the buckets
-holding them are rewritten.
+Changed rows of the source tables name the leads whose fact rows may differ. Only these
+leads' rows are computed anew from the current tables, replaced in the stored fact, and
+compared with what was there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise.operators.extract import lead_fact
 from tierwise.params import DEFAULT, Params
-from tierwise.sources.files import read_fact_buckets, replace_keys, write_fact_buckets
+from tierwise.sources.keyed import KeyedTable
+from tierwise.sources.schemas import LEAD_FACT_COLUMNS, SOURCE_SCHEMAS
 from tierwise.sources.tables import Sources
 from tierwise.storage import cut_lineage
 
-DEFAULT_BUCKETS = 64
+BY_LEAD = {"leads": "id", "applicants": "leadID", "lead_sales": "leadID", "responses": "leadID", "lead_options": "leadID"}
+BY_LOAN = {"loans": "id", "payment_schedule": "loanid", "payments": "loanid"}
+# Sums of amounts, which may differ in their last digits from run to run.
+SUMS = ["total_principal_paid", "total_interest_paid", "total_fees_paid"]
+
+
+def fact_table(path: str) -> KeyedTable:
+    return KeyedTable(path, "lead_id")
+
+
+def store_fact(fact: DataFrame, path: str) -> None:
+    """Store a lead fact so that ``refresh_fact`` can replace single leads in it."""
+    fact_table(path).update(cut_lineage(fact, "lead-fact"), lambda old, new: new)
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that occur a different number of times, with ``change``: occurrences after less those before.
+
+    NULLs are equal. Copies are counted before any row is shuffled.
+    """
+    signed = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(F.sum("change").alias("change")).filter("change != 0")
 
 
-def store_fact(fact: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store a lead fact in the refreshable layout (partitioned by lead bucket)."""
-    write_fact_buckets(fact, path, buckets)
+def table_changes(before: Sources, after: Sources) -> dict[str, DataFrame]:
+    """``row_changes`` of every source table between two states of the source system."""
+    return {name: row_changes(before.table(name), after.table(name)) for name in SOURCE_SCHEMAS}
+
+
+def affected_leads(current: Sources, changes: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct ids (``lead_id``) of the leads that changed rows of any source table bear on.
+
+    ``changes`` has rows that came, went or were corrected, in both versions, by table. A
+    loan's rows bear on the leads whose responses name it, and a campaign's on its leads.
+    """
+    ids = [changes[t].select(F.col(key).alias("lead_id")) for t, key in BY_LEAD.items() if t in changes]
+    loans = [changes[t].select(F.col(key).alias("_id")) for t, key in BY_LOAN.items() if t in changes]
+    if loans:
+        named = reduce(DataFrame.union, loans).distinct()
+        ids.append(current.responses.join(named, F.col("LoanID") == F.col("_id"), "left_semi").select(F.col("leadID").alias("lead_id")))
+    if "campaigns" in changes:
+        priced = changes["campaigns"].select(F.col("id").alias("_id")).distinct()
+        ids.append(current.leads.join(priced, F.col("campaign") == F.col("_id"), "left_semi").select(F.col("id").alias("lead_id")))
+    return reduce(DataFrame.union, ids).filter("lead_id is not null").distinct()
 
 
 def _only_leads(src: Sources, leads: DataFrame) -> Sources:
@@ -37,25 +78,31 @@ def _only_leads(src: Sources, leads: DataFrame) -> Sources:
 
     responses = cut_lineage(among("responses", "leadID", leads), "affected-responses")
     loans = responses.select("LoanID").distinct()
-    return src.replace(
-        responses=responses, leads=among("leads", "id", leads),
-        **{t: among(t, "leadID", leads) for t in ("applicants", "lead_sales", "lead_options")},
-        loans=among("loans", "id", loans),
-        **{t: among(t, "loanid", loans) for t in ("payment_schedule", "payments")})
+    return src.replace(**{t: among(t, key, leads) for t, key in BY_LEAD.items()} | {"responses": responses},
+                       **{t: among(t, key, loans) for t, key in BY_LOAN.items()})
 
 
-def refresh_fact(spark: SparkSession, path: str, current: Sources, changed_payments: DataFrame,
-                 params: Params = DEFAULT, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge payment changes into the stored fact at ``path``, keyed by lead id.
+def refresh_fact(spark: SparkSession, path: str, current: Sources, changes: Mapping[str, DataFrame],
+                 params: Params = DEFAULT) -> DataFrame:
+    """Bring the fact stored at ``path`` up to date and return the fact rows that came and went.
 
-    Every stored row of a lead whose loan has a changed payment is replaced by
-    that lead's rows computed from ``current`` tables; other rows stay.
-    Idempotent: running it again with the same changes gives the same table.
+    ``changes`` is as for ``affected_leads``; tables left out did not change. The result has
+    the fact's columns and ``change``, how many more times a row occurs than before (less
+    than 0 for rows that went); sums of payments are rounded to six decimals. Applying the
+    same changes again returns no rows and leaves the table as it is.
     """
-    stored = read_fact_buckets(spark, path)
-    loans = changed_payments.select(F.col("loanid").alias("_loan")).distinct()
-    affected = cut_lineage(stored.join(loans, F.col("LoanID") == F.col("_loan"), "left_semi")
-                           .select("lead_id").distinct(), "affected-leads")
-    fresh = lead_fact(_only_leads(current, affected), params)
-    replace_keys(spark, path, fresh, affected, buckets)
-    return read_fact_buckets(spark, path).drop("lead_bucket")
+    table = fact_table(path)
+    leads = cut_lineage(affected_leads(current, changes), "affected-leads")
+    fresh = cut_lineage(lead_fact(_only_leads(current, leads), params), "fresh-rows")
+
+    def comparable(fact: DataFrame) -> DataFrame:
+        return fact.select(*[F.round(c, 6).alias(c) if c in SUMS else c for c in LEAD_FACT_COLUMNS])
+
+    found = cut_lineage(row_changes(comparable(table.read(spark).join(leads, "lead_id", "left_semi")), comparable(fresh)), "fact-changes")
+    table.replace(fresh, leads)
+    return found
+
+
+def stored_fact(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the fact stored at ``path``."""
+    return fact_table(path).read(spark)

@@ -1,5 +1,4 @@
-"""File sinks and readers for the lead fact: CSV hand-off, month-partitioned
-Parquet, and a keyed refresh that rewrites only the partitions it touches."""
+"""File sinks and readers for the lead fact: CSV hand-off and month-partitioned Parquet."""
 
 from __future__ import annotations
 
@@ -83,50 +82,3 @@ def write_month_partitions(df: DataFrame, path: str, month_col: str = "month") -
     """
     (clustered(df, month_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(path))
-
-
-def lead_bucket(lead_id, buckets: int):
-    """Stable bucket of a lead id, the storage partition of the refreshable fact."""
-    return F.pmod(F.xxhash64(lead_id), F.lit(buckets)).cast("int")
-
-
-def write_fact_buckets(fact: DataFrame, path: str, buckets: int,
-                       key: str = "lead_id") -> None:
-    """Store the fact partitioned by lead bucket so a refresh can replace only
-    the buckets holding changed leads."""
-    (clustered(fact.withColumn("lead_bucket", lead_bucket(F.col(key), buckets)), "lead_bucket")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("lead_bucket").parquet(path))
-
-
-def read_fact_buckets(spark: SparkSession, path: str, key: str = "lead_id") -> DataFrame:
-    """The rows of a table stored by ``write_fact_buckets``, with their ``lead_bucket``."""
-    return spark.read.parquet(path).filter(F.col(key).isNotNull())
-
-
-def replace_keys(spark: SparkSession, path: str, fresh: DataFrame, keys: DataFrame,
-                 buckets: int, key: str = "lead_id") -> None:
-    """Replace every stored row whose key is in ``keys`` by the ``fresh`` rows.
-
-    Only buckets holding a changed key are rewritten (dynamic partition
-    overwrite); within them unchanged keys are carried over. The new bucket
-    contents are checkpointed before the write, so the table is never read
-    while its folders are replaced. Running it twice gives the same table.
-
-    An overwrite leaves a bucket alone that gets no row. Every rewritten bucket therefore
-    also gets a row without a key, which ``read_fact_buckets`` leaves out.
-    """
-    from tierwise.storage import cut_lineage
-
-    stored = read_fact_buckets(spark, path)
-    changed = keys.select(F.col(key).alias("_k")).distinct().withColumn(
-        "lead_bucket", lead_bucket(F.col("_k"), buckets))
-    touched = changed.select("lead_bucket").distinct()
-    kept = (stored.join(touched, "lead_bucket", "left_semi")
-            .join(changed.select("_k"), F.col(key) == F.col("_k"), "left_anti"))
-    new = fresh.withColumn("lead_bucket", lead_bucket(F.col(key), buckets))
-    cols = [c for c in stored.columns]
-    merged = cut_lineage(kept.select(*cols).unionByName(new.select(*cols))
-                         .unionByName(touched, allowMissingColumns=True))
-    (clustered(merged, "lead_bucket").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("lead_bucket").parquet(path))
