@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import month_start
@@ -216,3 +216,43 @@ FROM {name}"""
 
 # Reference SQL (DuckDB dialect) of the key audit, one SELECT per source table.
 SOURCE_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_table_audit_sql(n) for n in SOURCE_SCHEMAS)
+
+
+def lead_spend_audit(leads: DataFrame, sales: DataFrame, responses: DataFrame) -> DataFrame:
+    """Where all money paid for leads went: purchases and spend per supplier, month and reason.
+
+    Every sale row counts once, with the first reason that applies: the lead is unknown, was
+    not bought, had been bought before, was not accepted, or was accepted. Equal sales of a
+    lead are counted before they are ordered, so a lead with very many copies is no long list.
+    """
+    lead = leads.groupBy("id").agg(F.max("affiliateID").alias("affiliateID"), F.max("leadsold").alias("leadsold"))
+    accepted = responses.filter(F.col("Status") == "Accepted").select(F.col("leadID").alias("accepted")).distinct()
+    order = Window.partitionBy("leadID").orderBy(F.asc_nulls_last("soldDate"), F.desc_nulls_last("price"))
+    sold = sales.groupBy("leadID", "soldDate", "price").count().withColumn("is_first", F.row_number().over(order) == 1)
+    known = sold.join(lead, F.col("leadID") == F.col("id"), "left").join(accepted, F.col("leadID") == F.col("accepted"), "left")
+    bought = F.when(F.col("accepted").isNull(), "not_accepted").otherwise("accepted")
+    # Of several copies of a lead's first sale, one is the first.
+    once = F.struct(bought.alias("reason"), F.lit(1).cast("bigint").alias("purchases"))
+    again = F.struct(F.lit("bought_again").alias("reason"), (F.col("count") - F.col("is_first").cast("int")).alias("purchases"))
+    whole = F.when(F.col("id").isNull(), "unknown_lead").when(F.coalesce(F.col("leadsold") != 1, F.lit(True)), "not_bought")
+    parts = (F.when(whole.isNotNull(), F.array(F.struct(whole.alias("reason"), F.col("count").alias("purchases"))))
+             .when(F.col("is_first"), F.array(once, again)).otherwise(F.array(again)))
+    return (known.select("affiliateID", month_start("soldDate").alias("month"), "price", F.inline(parts)).filter("purchases > 0")
+            .groupBy("affiliateID", "month", "reason").agg(F.sum("purchases").alias("purchases"),
+                                                           F.sum(F.coalesce("price", F.lit(0.0)) * F.col("purchases")).alias("spend")))
+
+
+LEAD_SPEND_AUDIT_SQL = """
+WITH purchase AS (
+    SELECT leadID, soldDate, COALESCE(price, 0) AS paid,
+           ROW_NUMBER() OVER (PARTITION BY leadID ORDER BY soldDate NULLS LAST, price DESC NULLS LAST) AS nth
+    FROM lead_sales),
+lead AS (SELECT DISTINCT id, affiliateID, leadsold FROM leads)
+SELECT affiliateID, date_trunc('month', soldDate)::DATE AS month,
+       CASE WHEN id IS NULL THEN 'unknown_lead' WHEN leadsold IS DISTINCT FROM 1 THEN 'not_bought' WHEN nth > 1 THEN 'bought_again'
+            WHEN leadID NOT IN (SELECT leadID FROM responses WHERE Status = 'Accepted') THEN 'not_accepted'
+            ELSE 'accepted' END AS reason,
+       COUNT(*) AS purchases, SUM(paid)::DOUBLE AS spend
+FROM purchase LEFT JOIN lead ON id = leadID
+GROUP BY ALL
+"""

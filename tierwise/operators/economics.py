@@ -51,20 +51,22 @@ def _measures() -> list[Column]:
             _sum0("total_principal_paid").alias("payments")]
 
 
-def segment_tier_month(ranked: DataFrame) -> DataFrame:
+def segment_tier_month(ranked: DataFrame, extra_sums: Sequence[str] = ()) -> DataFrame:
     """The tier-month panel of every customer segment, each with its own tier bounds.
 
     Lead rows are summed once per customer type, store type, decile and month. Segments,
     bounds and tier labels are derived from these few sums, so no lead row is copied for
-    each segment it belongs to.
+    each segment it belongs to. ``extra_sums`` names further columns to sum.
     """
     cells = (ranked.withColumn("fpd_funded", defaulted_funding())
              .groupBy("NC_flg", "Store_Type", "tier_decile_rank", "month")
-             .agg(*_measures(), F.min("acquisition_cost").alias("low"), F.max("acquisition_cost").alias("high")))
+             .agg(*_measures(), *[_sum0(c).alias(c) for c in extra_sums],
+                  F.min("acquisition_cost").alias("low"), F.max("acquisition_cost").alias("high")))
     decile = Window.partitionBy("segment", "tier_decile_rank")
     labelled = (segment_leads(cells).withColumns({"low": F.min("low").over(decile), "high": F.max("high").over(decile)})
                 .withColumn("tier", tier_label("low", "high")))
-    return labelled.groupBy("segment", "tier", "month").agg(*[F.sum(c).alias(c) for c in PANEL_MEASURES])
+    return labelled.groupBy("segment", "tier", "month").agg(
+        *[F.sum(c).alias(c) for c in [*PANEL_MEASURES, *extra_sums]])
 
 
 def net_cash():

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.operators import approx, audits
 from tierwise.plans.pipeline import BreakEven
 from tierwise.sources.tables import load_sources
+from tierwise.storage import cut_lineage
 
 
 def source_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def sale_window_misses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cost_deciles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.cost_deciles_approx(BreakEven(spark, source_dir).clean)
+    """Approximate cost deciles from monthly sketches, for which the extract runs once."""
+    return approx.cost_deciles_approx(cut_lineage(approx.cost_sketches(BreakEven(spark, source_dir).clean), "cost-sketches"))
 
 
 def provider_cost_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
