@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from tests.helpers import lead, sources
+from tierwise.operators.extract import lead_fact
+from tierwise.sources.colocated import LEAD_KEYS, LeadBuckets
 from tierwise.sources.files import write_month_partitions
 
 
@@ -31,3 +34,25 @@ def test_large_month_is_written_by_several_tasks(spark, tmp_path):
     assert back.count() == 4000
     assert sorted(r["lead_id"] for r in back.collect()) == list(range(4000))
     assert len(_files(os.path.join(path, "month=2024-01-01"))) > 1
+
+
+def test_tables_stored_by_lead_join_without_a_shuffle(spark, tmp_path):
+    src = sources(spark, leads=[lead(i) for i in range(40)], responses=[(i % 50, "Accepted", None) for i in range(60)],
+                  lead_sales=[(i, 5.0, dt.datetime(2024, 6, 2)) for i in range(30)])
+    stored = LeadBuckets(str(tmp_path / "it's"), 4)
+    stored.store(src)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for known in (True, False):
+            if not known:  # as in a new session
+                for table in LEAD_KEYS:
+                    spark.sql(f"DROP TABLE {stored._name(table)}")
+            fact = lead_fact(stored.open(spark, src))
+            plans = {name: f._jdf.queryExecution().executedPlan().toString() for name, f in (("stored", fact), ("plain", lead_fact(src)))}
+            by_lead = {name: sum("hashpartitioning(" in line and "lead" in line.lower().split("hashpartitioning(")[1].split(",")[0]
+                                 for line in plan.splitlines()) for name, plan in plans.items()}
+            assert by_lead == {"stored": 0, "plain": 5}
+            assert sorted(map(str, fact.collect())) == sorted(map(str, lead_fact(src).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.helpers import D
 from tierwise.functions import tier_label
 from tierwise.operators.ranking import SortKey, exact_rank
-from tierwise.operators.tiers import COST_ORDER, cost_deciles, fixed_tiers, tiered_leads
+from tierwise.operators.tiers import COST_ORDER, cost_deciles, fixed_tiers, through_month, tiered_leads
 
 SCHEMA = ("lead_id bigint, LoanID bigint, acquisition_cost double, NC_flg int, "
           "Store_Type string, fundedAmount double, first_payment_default int")
@@ -27,6 +28,11 @@ def _deciles(spark, costs, **kw):
     return [r["tier_decile_rank"] for r in out.orderBy("cost_rank").collect()]
 
 
+def test_months_after_the_last_are_left_out(spark):
+    rows = spark.createDataFrame([(D(2024, m, 1),) for m in (5, 6, 7)], "month date")
+    assert [through_month(rows, last).count() for last in (None, D(2024, 6, 17), D(2024, 4, 30))] == [3, 2, 0]
+
+
 def test_twelve_distinct_costs_are_not_ntile(spark):
     assert _deciles(spark, [float(c) for c in range(12)]) == [0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,6 +82,11 @@ def cost_deciles(clean: DataFrame, deciles: int = 10, rows_per_range: int = 2_00
     return ranked.unionByName(unpriced)
 
 
+def through_month(rows: DataFrame, last: dt.date | None) -> DataFrame:
+    """Rows of months up to that of ``last``; all rows without one."""
+    return rows if last is None else rows.filter(F.col("month") <= F.trunc(F.lit(last), "month"))
+
+
 def segment_condition(name: str):
     nc, store = SEGMENTS[name]
     cond = F.col("NC_flg") == nc

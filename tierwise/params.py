@@ -13,7 +13,8 @@ class Params:
     ``sale_start``/``sale_end`` bound the lead sale time, both inclusive; the end
     is midnight, so sales later on the end day fall outside the window.
     ``as_of`` is the time at which a first instalment counts as overdue.
-    ``moic`` is the required money multiple on lead cost.
+    ``moic`` is the required money multiple on lead cost. ``last_month``, if given,
+    ends the analysed months; lead costs are ranked over all months all the same.
     """
 
     sale_start: dt.datetime = dt.datetime(2024, 5, 1)
@@ -21,6 +22,7 @@ class Params:
     as_of: dt.datetime = dt.datetime(2025, 6, 1)
     segment: str = "vip_peak"
     moic: float = 1.4
+    last_month: dt.date | None = None
     deciles: int = 10
     min_model_rows: int = 5
     ridge_alphas: tuple[float, ...] = field(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tierwise.operators import drivers, extract, planning, reports, seasonality
 from tierwise.operators.economics import PANEL_MEASURES, UNIT_ECONOMICS_COLUMNS
 from tierwise.plans.pipeline import BreakEven
+from tierwise.sources.colocated import LeadBuckets
 from tierwise.sources.files import write_month_partitions
 from tierwise.sources.tables import load_sources
 from tierwise.storage import cut_lineage, new_table_path
@@ -50,6 +51,15 @@ def collated_lead_fact(spark: SparkSession, source_dir: str, out_dir: str | None
     return write_fact_table(fact, out_dir or new_table_path(spark, "collated_lead_fact"))
 
 
+def colocated_lead_fact(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the lead-keyed tables by lead id, then build the lead fact from them without shuffling them again."""
+    base = out_dir or new_table_path(spark, "colocated_lead_fact")
+    src = load_sources(spark, source_dir).preload()
+    stored = LeadBuckets(f"{base}/sources", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    stored.store(src)
+    return write_fact_table(extract.lead_fact(stored.open(spark, src)), f"{base}/lead_fact")
+
+
 def break_even_report(spark: SparkSession, source_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Source tables -> stored fact -> clean rows -> segment panel with unit

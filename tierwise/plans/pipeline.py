@@ -45,7 +45,7 @@ class BreakEven:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return tiers.cost_deciles(self.clean, self.params.deciles, self.rows_per_range)
+        return tiers.through_month(tiers.cost_deciles(self.clean, self.params.deciles, self.rows_per_range), self.params.last_month)
 
     def segment(self, name: str | None = None) -> DataFrame:
         return tiers.segment_rows(self.ranked, name or self.params.segment)
