@@ -1,9 +1,10 @@
 """Token ids in flat binary files that can be memory-mapped.
 
-A corpus is a folder of parts. Part p has ``p.ids``, unsigned 32-bit integers, and
-``p.offsets``, unsigned 64-bit integers: where each document starts in the whole corpus,
-and the part's end. Both are little-endian. Parts follow each other in document order,
-and each one's base is the number of ids in the parts before it.
+A corpus is a folder of parts. Part p has ``p.ids``, unsigned integers of 16 bits, or of 32
+for a vocabulary that needs them, and ``p.offsets``, unsigned 64-bit integers: where each
+document starts in the whole corpus, and the part's end. Both are little-endian. Parts
+follow each other in document order, and each one's base is the number of ids in the parts
+before it.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from tierwise.storage import cut_lineage, new_table_path, ship_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-PART_BYTES = 24 << 20
+PART_BYTES = 16 << 20
 _KEPT_CHUNKS = 1_500_000
 # A text can be cut before a lone space that a visible character follows: the
 # vocabulary's split pattern always starts a new token there.
@@ -113,40 +114,48 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
     Documents are in ascending order of doc_id, a null id first; each one's ids end with
     ``end_id``, so a null or empty text has that one only. ``tokenizer`` is the path of a
     tokenizer file on the driver, by default in the folder named by TOKENIZER_DIR.
-    ``folder`` is a new folder that all executors reach. Each task writes its pieces' ids
-    as it codes them. Once all sizes are known, prefix sums give the bases, and the
-    offsets follow. A file's name and content depend on the documents alone, so a task
-    that runs again after losing its executor writes the same files. Returns part, base,
-    n_docs, n_ids and doc_ids (the documents' ids in order).
+    ``folder`` is a new folder that all executors reach. Texts are encoded where they lie;
+    only ids are shuffled, in 16 bits each if the vocabulary allows, and written in order.
+    Once all sizes are known, prefix sums give the bases, and the offsets follow. A file's
+    name and content depend on the documents alone, so a task that runs again after losing
+    its executor writes the same files. Returns part, base, n_docs, n_ids and doc_ids (the
+    documents' ids in order).
     """
     spark = docs.sparkSession
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     spark.sparkContext.addFile(path)
     ship_package(spark)
     model = os.path.basename(path)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // part_bytes))
+    width = 2 if max(ChunkEncoder(path).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     store, root = _store(folder)
     store.create_dir(root, recursive=True)
 
-    def write_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        store, root = _store(folder)
-        for k, batch in enumerate(small_batches(batches, "text", 2 << 20)):
+        for batch in small_batches(batches, "text", 2 << 20):
             ids, counts = encoder.encode([t or "" for t in batch.column(1).to_pylist()], end_id)
-            part = batch.column(2)[0].as_py()
+            at = np.concatenate([[0], np.cumsum(counts)]) * width
+            packed = pa.Array.from_buffers(pa.large_binary(), len(counts), [
+                None, pa.py_buffer(at.astype(np.int64).tobytes()), pa.py_buffer(ids.astype(f"<u{width}").tobytes())])
+            yield pa.record_batch([batch.column(0), packed.cast(pa.binary())], names=["doc_id", "ids"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ids = cut_lineage(texts.mapInArrow(encode, "doc_id long, ids binary"), "ids")
+    parts = max(1, -(-(ids.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // part_bytes))
+
+    def write_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _store(folder)
+        for k, batch in enumerate(b for b in batches if b.num_rows):
+            part, own = batch.column(2)[0].as_py(), batch.column(1).to_pylist()
             with store.open_output_stream(f"{root}/{part:06d}-{k:06d}.ids") as out:
-                out.write(ids.tobytes())
-            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([k], pa.int32()),
-                                   pa.array([len(ids)], pa.int64()),
-                                   pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())),
-                                   pa.array([counts.tolist()], pa.list_(pa.int64()))],
+                out.write(b"".join(own))
+            counts = [len(x) // width for x in own]
+            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([k], pa.int32()), pa.array([sum(counts)], pa.int64()),
+                                   pa.array([batch.column(0).to_pylist()], pa.list_(pa.int64())), pa.array([counts], pa.list_(pa.int64()))],
                                   names=["part", "piece", "n_ids", "doc_ids", "counts"])
 
     coded = cut_lineage(
-        texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-        .withColumn("part", F.spark_partition_id())
+        ids.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids").withColumn("part", F.spark_partition_id())
         .mapInArrow(write_ids, "part int, piece int, n_ids long, doc_ids array<long>, counts array<long>"), "coded")
     # Parts are few, one for each PART_BYTES of text; pieces are summed within their part.
     parts_before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -188,7 +197,8 @@ def read_token_files(parts: DataFrame, folder: str) -> DataFrame:
 
         for batch in batches:
             for part, doc_ids in zip(batch.column(0).to_pylist(), batch.column(1)):
-                offsets, ids = load(f"{part}.offsets", "<u8").astype(np.int64), load(f"{part}.ids", "<u4")
+                offsets, ids = load(f"{part}.offsets", "<u8").astype(np.int64), load(f"{part}.ids", "<u1")
+                ids = ids.view(f"<u{len(ids) // (offsets[-1] - offsets[0])}").astype("<u4")
                 at = (offsets - offsets[0]) * 4
                 packed = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [
                     None, pa.py_buffer(at.tobytes()), pa.py_buffer(ids.tobytes())])
