@@ -28,6 +28,7 @@ from tierwise.storage import cut_lineage, new_table_path, ship_package
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+_FIRST_ID = np.iinfo(np.int64).min
 PART_BYTES = 16 << 20
 _KEPT_CHUNKS = 1_500_000
 # A text can be cut before a lone space that a visible character follows: the
@@ -137,11 +138,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
             at = np.concatenate([[0], np.cumsum(counts)]) * width
             packed = pa.Array.from_buffers(pa.large_binary(), len(counts), [
                 None, pa.py_buffer(at.astype(np.int64).tobytes()), pa.py_buffer(ids.astype(f"<u{width}").tobytes())])
-            yield pa.record_batch([batch.column(0), packed.cast(pa.binary())], names=["doc_id", "ids"])
+            part = np.searchsorted(borders, batch.column(0).fill_null(_FIRST_ID).to_numpy(), "right")
+            yield pa.record_batch([batch.column(0), packed.cast(pa.binary()), pa.array(part, pa.int32())], names=["doc_id", "ids", "part"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ids = cut_lineage(texts.mapInArrow(encode, "doc_id long, ids binary"), "ids")
-    parts = max(1, -(-(ids.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // part_bytes))
+    parts = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
+    # Spark's own range shuffle would encode all texts once more to find these borders.
+    borders = np.array(texts.approxQuantile("doc_id", [p / parts for p in range(1, parts)], 0.1 / parts) if parts > 1 else [], np.int64)
 
     def write_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _store(folder)
@@ -155,7 +158,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
                                   names=["part", "piece", "n_ids", "doc_ids", "counts"])
 
     coded = cut_lineage(
-        ids.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids").withColumn("part", F.spark_partition_id())
+        texts.mapInArrow(encode, "doc_id long, ids binary, part int").repartitionById(parts, F.col("part")).sortWithinPartitions("doc_id", "ids")
         .mapInArrow(write_ids, "part int, piece int, n_ids long, doc_ids array<long>, counts array<long>"), "coded")
     # Parts are few, one for each PART_BYTES of text; pieces are summed within their part.
     parts_before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
