@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -19,7 +20,7 @@ from tierwise.llm.licences import PHRASES, scan_licences
 from tierwise.llm.mixing import mix_sources, schedule
 from tierwise.llm.near_duplicates import near_duplicate_groups
 from tierwise.llm.neighbours import nearest_neighbours
-from tierwise.llm.pages import extract_articles
+from tierwise.llm.pages import extract_articles, read_page
 from tierwise.llm.quality import quality_rules
 from tierwise.llm.substrings import remove_repeated_passages
 
@@ -234,6 +235,23 @@ def test_layout_names_do_not_hide_the_article(spark):
     ]) == ["Story one", "Story two", "Story three", "Story four", "The story itself", "Story six"]
 
 
+def test_words_of_the_story_in_names_do_not_hide_it(spark):
+    assert article_texts(spark, [
+        "<article><p class=share-price>Up 5 %<p id='search-algorithms'>Sorting<h2 id=related-work>Others</h2><p>End"
+        "<div class=share-buttons>Post</div><div class='related-posts'>More</div><div id=comment-12>Me too</div></article>",
+        "<form id=aspnetForm><div class=sidebar>Side</div><article>Story<form class=x><label>Mail</label></form></article></form>",
+        "<body><form id=all><div class=menu>Menu</div><p>A story without its own element</p></form>",
+        "<article><p title=Bob's>Hello there it's fine</p><p class=\"a\"\">Hello <a href='x>y' title = \"a>b\">you</a></article>",
+    ]) == ["Up 5 % Sorting Others End", "Story", "A story without its own element", "Hello there it's fine Hello you"]
+
+
+def test_a_megabyte_of_unclosed_tags_takes_no_time():
+    for part in ("<a ", "<", "<!", "<script ", "<svg ", "</a ", "<a b='", "<a b=\"c' "):
+        start = time.perf_counter()
+        read_page("<p>Story</p>" + part * (1_000_000 // len(part)), {})
+        assert time.perf_counter() - start < 5, part
+
+
 def test_templates_inside_articles_go(spark):
     page = ("<body><main><div class=x1><p>Our paper is free to read</p></div><h1>Title {i}</h1><p>It is <em>not</em> so, says {i}</p>"
             "<div class=x2>{note}</div></main>")

@@ -28,22 +28,29 @@ LOW_IMPORTANCE = 0.2
 NODES = "host string, node long, layout long, content long, pages long"
 TEXTS = "page_id long, url string, text string"
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+# A quote matters right after "=" only. A tag without an end takes the rest of the page, so
+# that every part of a page is read once.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
                   r"|<(script|style|template|noscript|textarea|title|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
                   r"|<svg(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</svg\s*>|(?=</?(?:article|main|body)[\s>])|\Z))"
-                  r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+                  r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*'|))*+)(?:>|\Z)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Elements that end the text line they stand in.
 _BLOCK = frozenset("""address article aside blockquote body br button center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p
     pre section select summary table tbody td tfoot th thead tr ul""".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_CHROME = frozenset("head nav footer aside form button select menu dialog object audio video canvas".split())
+_CHROME = frozenset("head nav footer aside button select menu dialog object audio video canvas".split())
 # Words of class, id or role names that mark a branch as something else than the article.
 _ROLE = re.compile(r"""(^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?
     |disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|recommend\w*|related
     |repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])""",
                    re.I | re.X)
+# What the names of such parts are made of besides. Inside an article a name tells a role only
+# if it has no other words: "share-buttons" does, "share-price" may be about the story.
+_PART = re.compile(r"""\d*|actions|area|articles|bars?|blocks?|body|box|buttons?|content|container|count|feed|forms?|group|header|heading
+    |icons?|inner|inline|inputs?|items?|links?|lists?|main|outer|page|panel|posts?|replies|row|sections?|site|slots?|stories|text|threads?
+    |titles?|top|bottom|left|right|units?|wrap|wrapper""", re.I | re.X)
 _READERS = re.compile(r"comment|disqus|repl", re.I)
 _ENDS = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
          "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]),
@@ -58,6 +65,12 @@ def _node(parent: int, tag: str, names: str) -> int:
     return int.from_bytes(blake2b(f"{parent} {tag} {names}".encode(), digest_size=8).digest(), "big", signed=True)
 
 
+@lru_cache(maxsize=100_000)
+def _role_in_article(names: str) -> int:
+    """``_role`` by those names alone that consist of roles' words and words for parts of a page."""
+    return _role(" ".join(n for n in names.split() if all(_PART.fullmatch(w) or _ROLE.fullmatch(w) for w in re.split("[_-]", n))))
+
+
 @lru_cache(maxsize=100_000)
 def _role(names: str) -> int:
     """How surely the names tell another role than article text.
@@ -104,7 +117,8 @@ def read_page(html: str, low: Mapping[int, int], closed: list[Element] | None =
 
     Text counts as article text inside ``article`` or ``main`` elements; in a page
     without such text, anywhere in it. A branch whose names tell another role goes,
-    unless it holds most of that text. ``closed`` collects the elements for counting.
+    unless it holds most of that text; so does a form, since some sites put whole pages in
+    one. ``closed`` collects the elements for counting.
     """
     branches = [Branch(None)]
     stack = [Element("", 0, branches[0], closed is not None)]
@@ -174,7 +188,9 @@ def read_page(html: str, low: Mapping[int, int], closed: list[Element] | None =
             template = node if node in low and (tag in _BLOCK or not branch.article) else None
             if template is not None and not (branch.article or tag in ("article", "main")):
                 templates.add(node)
-            role = _role(names) if names and tag not in ("html", "body") else 0
+            role = (_role_in_article if branch.article else _role)(names) if names and tag not in ("html", "body") else 0
+            if tag == "form":
+                role = max(role, 2)
             article = tag in ("article", "main") and not branch.article
             if role or article or template is not None:
                 branch = Branch(branch, role, article, template)
@@ -254,10 +270,11 @@ def _page_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def node_importance(pages: DataFrame) -> DataFrame:
     """Importance from 0 to 1 of every style-tree node: host, node, pages, importance, usual.
 
-    ``usual`` is the digest of the text that most pages have there. The importance is the larger of two entropies over the host's pages, that of the node's layouts
-    and that of its texts, each divided by its largest possible value. ``pages`` has host
-    and html. Each kind of variant is counted before any row is shuffled, so one host
-    with most of the pages spreads over all tasks.
+    ``usual`` is the digest of the text that most pages have there. The importance is the
+    larger of two entropies over the host's pages, that of the node's layouts and that of its
+    texts, each divided by its largest possible value. ``pages`` has host and html. Each kind
+    of variant is counted before any row is shuffled, so one host with most of the pages
+    spreads over all tasks.
     """
     ship_package(pages.sparkSession)
     counts = pages.select("host", "html").mapInArrow(_page_nodes, NODES)
