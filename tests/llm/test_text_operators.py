@@ -365,12 +365,31 @@ def test_encoded_documents_keep_the_mixed_order(spark, docs, tmp_path):
     order = [r.doc_id for r in mix_sources(docs).orderBy("slot", "place").collect()]
     mixed = corpus_pipeline.mix(spark, docs, "")
     # Later files are larger, so they are read first.
-    for i, part in enumerate(["position < 20", "position >= 20 and position < 60", "position >= 60"]):
-        mixed.filter(part).coalesce(1).write.parquet(str(tmp_path / f"part={i}"))
+    for i, part in enumerate(["p < 20", "p >= 20 and p < 60", "p >= 60"]):
+        mixed.filter(part.replace("p", corpus_pipeline.POSITION)).coalesce(1).write.parquet(str(tmp_path / f"part={i}"))
     encoded = corpus_pipeline.encode(spark, spark.read.parquet(str(tmp_path)), "")
     assert [r.doc_id for r in encoded.orderBy("position").collect()] == order
 
 
+@needs_tokenizers
+def test_whole_pipeline_keeps_clean_text_whatever_the_columns_are_called(spark, tmp_path):
+    r = random.Random(8)
+    own = [" ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(12)]
+    copy = own[2] + " one more"
+    names = ["row_id", "position", "slot", "block", "place", "label", "ids"]
+    rows = [(i, t, "en", f"s{i % 3}", len(t or ""), *[None if i % 2 else "x"] * len(names)) for i, t in enumerate([*own, own[1], copy, "too short", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    # Of a text and its copy, either may stay.
+    assert sorted({12: 1, 13: 2}.get(x.doc_id, x.doc_id) for x in found) == list(range(12))
+    assert len({x.position for x in found}) == 12 and all(x.n_tokens == len(x.ids) // 4 > 60 for x in found)
+    cleaned = corpus_pipeline.mix(spark, corpus_pipeline.drop_repeated_passages(spark, docs, ""), "")
+    assert [c for c in cleaned.columns if not c.startswith("_pipeline")] == docs.columns
+    assert {x.slot for x in cleaned.collect()} == {None, "x"}
+
+
 def test_stages_keep_rows_with_null_and_repeated_ids(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     own = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]

@@ -76,9 +76,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
                 block_docs: int = BLOCK_DOCS, seed: int = 1) -> DataFrame:
     """All documents with the block and time slot that mixing gives them.
 
-    ``docs`` needs doc_id and source; all its columns stay, and ``block`` (within the
-    source), ``slot`` and ``place`` (within the slot) are added. Reading by slot, then
-    place gives the mixed order. ``weights`` holds a positive target for each source;
+    ``docs`` needs doc_id and source; its columns stay, and ``block`` (within the source),
+    ``slot`` and ``place`` (within the slot) are added, in place of columns with these
+    names. Reading by slot, then place gives the mixed order. ``weights`` holds a positive target for each source;
     a source that it leaves out takes the smallest target
     in it. Without weights, a source's target is the square root of its number of
     documents, which gives small sources a larger part early on.
@@ -102,15 +102,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     return numbered.join(F.broadcast(plan), own).withColumn("slot", slot).drop("_seq", *plan.columns)
 
 
-def mixed_order(docs: DataFrame, block_docs: int = BLOCK_DOCS, **options) -> DataFrame:
-    """The documents stored in mixed order, with their own columns and ``position``.
+def mixed_order(docs: DataFrame, block_docs: int = BLOCK_DOCS, position: str = "position", **options) -> DataFrame:
+    """The documents stored in mixed order, with all their own columns and the new column ``position``.
 
     Stored files are not always read in their order; sorting by position restores it.
     Positions are unique and leave gaps where a source's last block is not full.
     """
-    mixed = mix_sources(docs, block_docs=block_docs, **options)
-    position = (F.col("slot") * block_docs + F.col("place")).alias("position")
-    return mixed.orderBy("slot", "place").select(*docs.columns, position)
+    whole = docs.select("doc_id", "source", F.struct("*").alias("_document"))
+    mixed = mix_sources(whole, block_docs=block_docs, **options)
+    return mixed.orderBy("slot", "place").select("_document.*", (F.col("slot") * block_docs + F.col("place")).alias(position))
 
 
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
