@@ -23,9 +23,8 @@ from tierwise.storage import cut_lineage
 
 N_WORDS = 5
 PERCENT = 80
-HUBS = 3
-OPEN_PAIRS = 16
-RECENT = 4
+HUBS = 8
+OPEN_PAIRS = 2
 SKETCH = ["s0", "s1", "s2", "s3"]
 SETS = ("doc_id long, n_shingles long, digest_a long, digest_b long, s0 long, s1 long, s2 long, s3 long, "
         "tokens array<long>, n_prefix int")
@@ -123,58 +122,70 @@ def ngram_sets(docs: DataFrame, n: int = N_WORDS, percent: int = PERCENT) -> Dat
     return dealt.cogroup(counts.groupBy("batch")).applyInArrow(_ordered_sets(n, percent, bits), SETS)
 
 
+def _least(percent: int):
+    """How many n-grams sets of ``n1`` and ``n2`` must share to be similar."""
+    return F.ceil((F.col("n1") + F.col("n2")) * percent / F.lit(100 + percent))
+
+
 def _possible(percent: int):
     """Length, positional and suffix bounds on a pair that meets in one n-gram.
 
     The pair shares at most that n-gram, what comes before it in both prefixes and
-    what comes after it in the shorter rest. The suffix bounds also cut both rests at
-    the same n-gram and add the smaller parts on either side of the cut, and count the
-    bits in which the sets' sketches differ: so many n-grams at least are not shared.
+    what comes after it in the shorter rest. The suffix bound also cuts both rests at
+    the same n-gram and adds the smaller parts on either side of the cut.
     """
-    least = F.ceil((F.col("n1") + F.col("n2")) * percent / F.lit(100 + percent))
     length = (F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
     before = F.least("p1", "p2") + 1
-    positional = before + F.least(F.col("r1") - F.col("p1"), F.col("r2") - F.col("p2")) - 1 >= least
-    suffix = before + F.least("low1", "low2") + F.least("high1", "high2") >= least
-    apart = sum((F.bit_count(F.col(f"{s}_1").bitwiseXOR(F.col(f"{s}_2"))) for s in SKETCH), F.lit(0))
-    return length & positional & suffix & (F.col("n1") + F.col("n2") - apart >= 2 * least)
+    rest1, rest2 = F.col("r1") - F.col("p1") - 1, F.col("r2") - F.col("p2") - 1
+    positional = before + F.least(rest1, rest2) >= _least(percent)
+    low = F.least(rest1 - F.col("high1"), rest2 - F.col("high2"))
+    return length & positional & (before + low + F.least("high1", "high2") >= _least(percent))
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """One row for each prefix n-gram, with what the bounds need.
+    """One row for each prefix n-gram, with no more than the bounds need.
 
-    ``low`` and ``high`` count the later n-grams below and from a fixed cut on: the
-    cut halves the hashes within every order of magnitude, alike for all documents.
-    ``recent`` holds the prefix n-grams just before this one, RECENT at most.
+    ``high`` counts the later n-grams from a fixed cut on, which halves the hashes
+    within every order of magnitude, alike for all documents. ``previous`` is the
+    n-gram just before this one. Every document starts with a label of its own.
     """
     cut = F.expr("transform(tokens, t -> cast((t & 72057594037927936) != 0 as int))")
     rows = (sets.withColumn("halves", cut)
-            .select("doc_id", "n_shingles", "n_prefix", *SKETCH, F.size("tokens").alias("r"),
+            .select("doc_id", F.col("n_shingles").alias("n"), F.size("tokens").alias("r"),
                     F.expr("aggregate(halves, 0, (a, x) -> a + x)").alias("all_high"),
                     F.expr("slice(tokens, 1, n_prefix)").alias("prefix"),
                     F.expr("slice(halves, 1, n_prefix)").alias("halves"))
             .select("*", F.posexplode("prefix").alias("p", "token")))
     seen = F.expr("aggregate(slice(halves, 1, p + 1), 0, (a, x) -> a + x)")
-    recent = F.expr(f"slice(prefix, greatest(p - {RECENT - 1}, 1), least(p, {RECENT}))")
-    return (rows.withColumn("high", F.col("all_high") - seen)
-            .select("token", "doc_id", F.col("n_shingles").alias("n"), "p", "r", "high", *SKETCH, recent.alias("recent"),
-                    (F.col("r") - F.col("p") - 1 - F.col("high")).alias("low")))
+    return rows.select("token", "doc_id", "n", "p", "r", (F.col("all_high") - seen).alias("high"),
+                       F.expr("get(prefix, p - 1)").alias("previous"), F.col("doc_id").alias("label"))
 
 
 def _side(postings: DataFrame, k: int) -> DataFrame:
-    names = {"doc_id": "d", "n": "n", "p": "p", "r": "r", "high": "high", "low": "low", "recent": "recent",
-             **{s: f"{s}_" for s in SKETCH}}
-    return postings.select("token", *(F.col(c).alias(f"{v}{k}") for c, v in names.items()),
-                           *([F.col("label").alias(f"label{k}")] if "label" in postings.columns else []))
+    return postings.select("token", F.col("doc_id").alias(f"d{k}"),
+                           *(F.col(c).alias(f"{c}{k}") for c in ("n", "p", "r", "high", "previous", "label")))
+
+
+def _of_pairs(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFrame:
+    """Pairs with these columns of both documents' sets, ending in 1 and 2."""
+    for k in (1, 2):
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(f"d{k}"), F.col("n_shingles").alias(f"n{k}"),
+                                       *(F.col(c).alias(f"{c}_{k}") for c in columns)), f"d{k}")
+    return pairs
+
+
+def _near_enough(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose sketches differ in few enough bits: so many n-grams at least are not shared."""
+    apart = sum((F.bit_count(F.col(f"{s}_1").bitwiseXOR(F.col(f"{s}_2"))) for s in SKETCH), F.lit(0))
+    return (_of_pairs(pairs, sets, SKETCH)
+            .filter(F.col("n1") + F.col("n2") - apart >= 2 * _least(percent)).select("d1", "d2"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose whole sets reach the similarity."""
-    one = sets.select(F.col("doc_id").alias("d1"), F.col("n_shingles").alias("n1"), F.col("tokens").alias("t1"))
-    two = sets.select(F.col("doc_id").alias("d2"), F.col("n_shingles").alias("n2"), F.col("tokens").alias("t2"))
-    common = F.size(F.array_intersect("t1", "t2"))
-    return (pairs.join(one, "d1").join(two, "d2").withColumn("common", common)
-            .filter(F.col("common") * (100 + percent) >= (F.col("n1") + F.col("n2")) * percent)
+    common = F.size(F.array_intersect("tokens_1", "tokens_2"))
+    return (_of_pairs(pairs, sets, ["tokens"])
+            .filter(common * (100 + percent) >= (F.col("n1") + F.col("n2")) * percent)
             .select(F.col("d1").alias("a"), F.col("d2").alias("b")))
 
 
@@ -184,57 +195,80 @@ def _labelled(postings: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("label", F.coalesce("label", "doc_id")))
 
 
-def _open_tokens(postings: DataFrame) -> DataFrame:
-    """Prefix n-grams that meet documents not yet linked, with the pairs still open."""
-    each = postings.groupBy("token", "label").agg(F.count("*").alias("m"))
+def _open_tokens(postings: DataFrame, first: bool) -> DataFrame:
+    """Prefix n-grams that meet documents not yet linked, with the pairs still open.
+
+    At first every document has a label of its own, so counting by n-gram is enough.
+    """
+    each = (postings.select("token", "label", F.lit(1).cast("long").alias("m")) if first
+            else postings.groupBy("token", "label").agg(F.count("*").alias("m")))
     return (each.groupBy("token").agg(F.sum("m").alias("m"), F.sum(F.col("m") * F.col("m")).alias("same"),
                                       F.max(F.struct("m", "label")).getField("label").alias("main"))
             .withColumn("pairs", (F.col("m") * F.col("m") - F.col("same")) / 2).filter("pairs > 0"))
 
 
+def _met_hubs(postings: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each document with the hubs that it meets most often, HUBS at most.
+
+    An n-gram's hubs are the first of its documents by hashes that change every turn, so
+    a family of near copies shares its hubs. The first turn has one for each n-gram. What
+    it leaves open is mostly far from that one but near other members, so later turns
+    offer several.
+    """
+    def first_by(seed: int):
+        return F.min(F.struct(F.xxhash64("doc_id", F.lit(seed)).alias("k"), "doc_id", "n", "p", "r", "high", "label"))
+
+    seeds = [turn * HUBS + i for i in range(HUBS if turn else 1)]
+    hubs = (postings.groupBy("token").agg(F.array(*map(first_by, seeds)).alias("hubs"))
+            .select("token", F.inline(F.array_distinct(F.transform("hubs", lambda h: h.dropFields("k")))))
+            .withColumn("previous", F.lit(None)))
+    met = (_side(postings, 1).join(_side(hubs, 2), "token").filter("label1 != label2")
+           .filter(_possible(percent)).groupBy("d1", "d2").agg(F.count("*").alias("times")))
+    best = Window.partitionBy("d1").orderBy(F.desc("times"), "d2")
+    return met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= HUBS)
+
+
+def _all_open(postings: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents with different labels that meet and may be similar."""
+    rows = postings.join(tokens.select("token", "main"), "token")
+    # One side leaves out each n-gram's largest component, so no pair in it is built.
+    return (_side(rows.filter("label != main"), 1)
+            .join(_side(rows, 2).join(tokens.select("token", "main"), "token"), "token")
+            .filter("label1 != label2 and (label2 = main or d1 < d2)")
+            # Two documents with the previous n-gram in common have met there already.
+            .filter(_possible(percent) & F.coalesce(F.col("previous1") != F.col("previous2"), F.lit(True))))
+
+
 def link_similar(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (``a``, ``b``) that join all similar documents of ``sets`` into components.
 
-    Rounds first compare each document with up to HUBS others that it meets often,
+    Turns first compare each document with up to HUBS others that it meets often,
     the same ones for a whole family of near copies, so a family costs as many pairs as
-    it has members. Once the meetings of unlinked documents number at most OPEN_PAIRS
-    for each prefix n-gram still in play, or a round has settled less than a quarter
-    of them, all that are left are compared. So no similar pair is missed, and pairs inside a known component are
+    it has members. N-grams whose documents are all linked are put aside after each turn.
+    Once the meetings of unlinked documents number at most OPEN_PAIRS for each row still
+    in play, or a turn has settled less than a quarter of them, all that are left are
+    compared. So no similar pair is missed, and pairs inside a known component are
     never built.
     """
-    postings = cut_lineage(_postings(sets).withColumn("label", F.col("doc_id")), "postings")
+    postings = cut_lineage(_postings(sets), "postings")
     links = tried = before = None
     turn = 0
     while True:
-        tokens = cut_lineage(_open_tokens(postings), "tokens")
+        tokens = cut_lineage(_open_tokens(postings, first=turn == 0), "tokens")
         left, size = tokens.agg(F.sum("pairs"), F.sum("m")).first()
         if not left:
             break
-        alive = postings.join(tokens.select("token", "main"), "token")
         closing = turn > 0 and (left <= OPEN_PAIRS * size or left > 0.75 * before)
         before = left
         if closing:
-            # One side leaves out each n-gram's largest component, so no pair in it is built.
-            one, two = _side(alive.filter("label != main"), 1), _side(alive, 2).join(tokens.select("token", "main"), "token")
-            pairs = (one.join(two, "token").filter("label1 != label2 and (label2 = main or d1 < d2)")
-                     # Two documents with a recent n-gram in common have met there already.
-                     .filter(_possible(percent) & ~F.arrays_overlap("recent1", "recent2"))
-                     .select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct())
+            met = _all_open(postings, tokens, percent)
         else:
-            order = F.struct(F.xxhash64("label", F.lit(turn)).alias("k"), F.col("doc_id").alias("d"),
-                             "n", "p", "r", "high", "low", "label", *SKETCH)
-            hubs = alive.groupBy("token").agg(F.min(order).alias("hub")).select(
-                "token", F.col("hub.d").alias("d2"), *(F.col(f"hub.{c}").alias(f"{c}2")
-                                                      for c in ("n", "p", "r", "high", "low", "label")),
-                *(F.col(f"hub.{s}").alias(f"{s}_2") for s in SKETCH))
-            met = (_side(alive, 1).join(hubs, "token").filter("label1 != label2")
-                   .filter(_possible(percent)).groupBy("d1", "d2").agg(F.count("*").alias("times")))
-            best = Window.partitionBy("d1").orderBy(F.desc("times"), "d2")
-            pairs = (met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= HUBS)
-                     .select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct())
+            postings = cut_lineage(postings.join(tokens.select("token"), "token", "left_semi"), "open")
+            met = _met_hubs(postings, turn, percent)
+        pairs = met.select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["d1", "d2"], "left_anti")
-        pairs = cut_lineage(pairs, "pairs")
+        pairs = cut_lineage(_near_enough(pairs, sets, percent), "pairs")
         found = cut_lineage(_verified(pairs, sets, percent), "found")
         fresh = not found.isEmpty()
         links = found if links is None else links.union(found)
@@ -259,17 +293,18 @@ def near_duplicate_groups(docs: DataFrame, n: int = N_WORDS, percent: int = PERC
     A null, empty or blank text has an empty set and links with nothing. Rows that
     repeat an id keep a row each. A null id is not linked. Other columns are dropped.
     """
-    sets = cut_lineage(ngram_sets(docs, n, percent), "sets")
+    sets = cut_lineage(ngram_sets(docs, n, percent).withColumn("row", F.monotonically_increasing_id()), "sets")
     same = ["n_shingles", "digest_a", "digest_b"]
     classes = (sets.filter("n_shingles > 0 and doc_id is not null").groupBy(same)
-               .agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies")))
+               .agg(F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row"), F.count("*").alias("n_copies")))
     classes = cut_lineage(classes, "classes")
-    firsts = (sets.filter("n_prefix > 0").join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-              .dropDuplicates(["doc_id"]))
+    # Where an id stands for several texts, one of them speaks for it.
+    speakers = classes.groupBy("first").agg(F.min("row").alias("row"))
+    firsts = sets.filter("n_prefix > 0").join(speakers, "row", "left_semi")
     linked = components(link_similar(cut_lineage(firsts, "firsts"), percent)).withColumnRenamed("id", "first")
     classes = classes.join(linked, "first", "left").select(
         *same, "n_copies", F.coalesce("component", "first").alias("component_id"))
-    return (sets.drop("tokens", "n_prefix", *SKETCH).join(classes, same, "left")
+    return (sets.select("doc_id", *same).join(classes, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies")))
 
