@@ -161,8 +161,8 @@ def _postings(sets: DataFrame) -> DataFrame:
                        F.expr("get(prefix, p - 1)").alias("previous"), F.col("doc_id").alias("label"))
 
 
-def _side(postings: DataFrame, k: int) -> DataFrame:
-    return postings.select("token", F.col("doc_id").alias(f"d{k}"),
+def _side(postings: DataFrame, k: int, more: list[str] = []) -> DataFrame:
+    return postings.select("token", F.col("doc_id").alias(f"d{k}"), *(F.col(c).alias(f"{c}_{k}") for c in more),
                            *(F.col(c).alias(f"{c}{k}") for c in ("n", "p", "r", "high", "previous", "label")))
 
 
@@ -174,11 +174,10 @@ def _of_pairs(pairs: DataFrame, sets: DataFrame, columns: list[str]) -> DataFram
     return pairs
 
 
-def _near_enough(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose sketches differ in few enough bits: so many n-grams at least are not shared."""
+def _near_enough(percent: int):
+    """Whether two sketches differ in few enough bits: so many n-grams at least are not shared."""
     apart = sum((F.bit_count(F.col(f"{s}_1").bitwiseXOR(F.col(f"{s}_2"))) for s in SKETCH), F.lit(0))
-    return (_of_pairs(pairs, sets, SKETCH)
-            .filter(F.col("n1") + F.col("n2") - apart >= 2 * _least(percent)).select("d1", "d2"))
+    return F.col("n1") + F.col("n2") - apart >= 2 * _least(percent)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -228,15 +227,20 @@ def _met_hubs(postings: DataFrame, turn: int, percent: int) -> DataFrame:
     return met.withColumn("k", F.row_number().over(best)).filter(F.col("k") <= HUBS)
 
 
-def _all_open(postings: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents with different labels that meet and may be similar."""
-    rows = postings.join(tokens.select("token", "main"), "token")
+def _all_open(postings: DataFrame, tokens: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents with different labels that meet and may be similar.
+
+    The rows still in play carry their sketches here, so that most pairs end in the join.
+    """
+    rows = (postings.join(tokens.select("token", "main"), "token")
+            .join(sets.select("doc_id", *SKETCH), "doc_id"))
     # One side leaves out each n-gram's largest component, so no pair in it is built.
-    return (_side(rows.filter("label != main"), 1)
-            .join(_side(rows, 2).join(tokens.select("token", "main"), "token"), "token")
+    return (_side(rows.filter("label != main"), 1, SKETCH)
+            .join(_side(rows, 2, SKETCH).join(tokens.select("token", "main"), "token"), "token")
             .filter("label1 != label2 and (label2 = main or d1 < d2)")
             # Two documents with the previous n-gram in common have met there already.
-            .filter(_possible(percent) & F.coalesce(F.col("previous1") != F.col("previous2"), F.lit(True))))
+            .filter(_possible(percent) & _near_enough(percent)
+                    & F.coalesce(F.col("previous1") != F.col("previous2"), F.lit(True))))
 
 
 def link_similar(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -261,14 +265,16 @@ def link_similar(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         closing = turn > 0 and (left <= OPEN_PAIRS * size or left > 0.75 * before)
         before = left
         if closing:
-            met = _all_open(postings, tokens, percent)
+            met = _all_open(postings, tokens, sets, percent)
         else:
             postings = cut_lineage(postings.join(tokens.select("token"), "token", "left_semi"), "open")
             met = _met_hubs(postings, turn, percent)
         pairs = met.select(F.least("d1", "d2").alias("d1"), F.greatest("d1", "d2").alias("d2")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["d1", "d2"], "left_anti")
-        pairs = cut_lineage(_near_enough(pairs, sets, percent), "pairs")
+        if not closing:
+            pairs = _of_pairs(pairs, sets, SKETCH).filter(_near_enough(percent)).select("d1", "d2")
+        pairs = cut_lineage(pairs, "pairs")
         found = cut_lineage(_verified(pairs, sets, percent), "found")
         fresh = not found.isEmpty()
         links = found if links is None else links.union(found)
