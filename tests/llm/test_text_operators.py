@@ -6,10 +6,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from tierwise.llm.mixing import mix_sources, schedule
 from tierwise.llm.near_duplicates import near_duplicate_groups
 from tierwise.llm.neighbours import nearest_neighbours
 from tierwise.llm.pages import extract_articles, read_page
-from tierwise.llm.quality import quality_rules
+from tierwise.llm.quality import _fit, quality_rules
 from tierwise.llm.substrings import remove_repeated_passages
 
 DOCS = "doc_id long, text string, source string, batch string, label long"
@@ -262,6 +264,18 @@ def test_templates_inside_articles_go(spark):
     assert copies == ["One story at many addresses"] * 12
 
 
+def test_fitting_the_quality_model_holds_little_more_than_its_ngrams():
+    r = random.Random(3)
+    texts = [" ".join(str(r.randrange(10**6)) for _ in range(3000)) for _ in range(200)]
+    sample = pa.table({"text": texts, "good": [i % 2 == 0 for i in range(200)]})
+    tracemalloc.start()
+    try:
+        _fit(sample)
+        assert tracemalloc.get_traced_memory()[1] < 35 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+
+
 def test_quality_counts_and_held_out_accuracy(spark, empty):
     r = random.Random(3)
     good = [" ".join(r.choices(["river", "stone", "walks", "under", "bright", "sky", "and", "the"], k=60)) + f" n{i}" for i in range(300)]

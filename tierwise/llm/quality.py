@@ -21,6 +21,7 @@ from tierwise.storage import ship_package
 
 BITS = 17
 SAMPLE_PER_CLASS = 2000
+FIT_BYTES = 1 << 20
 KEEP_FROM = 0.5
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -72,37 +73,59 @@ def _scores(model: Model, text: np.ndarray, offsets: np.ndarray, h: np.ndarray,
     return total
 
 
+def _parts(text: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few rows at a time: the first row, then row, column and value of every n-gram found.
+
+    Temporary arrays are as large as one part, and a longer text is a part of its own.
+    """
+    begin = 0
+    while begin < len(offsets) - 1:
+        end = max(int(np.searchsorted(offsets, offsets[begin] + FIT_BYTES, "right")) - 1, begin + 1)
+        part, borders = text[offsets[begin]:offsets[end]], offsets[begin:end + 1] - offsets[begin]
+        h, counts = W.word_hashes(part, borders)
+        rows, columns, values = [], [], []
+        for kind, bucket, sizes in _ngrams(part, borders, h, counts):
+            keys, times = np.unique(W.rows_of(sizes) << BITS | bucket, return_counts=True)
+            row = keys >> BITS
+            rows.append(row.astype(np.int32))
+            columns.append(((keys & ((1 << BITS) - 1)) + (kind << BITS)).astype(np.int32))
+            values.append(times / sizes[row])
+        yield begin, *map(np.concatenate, (rows, columns, values))
+        begin = end
+
+
 def _fit(sample: pa.Table) -> Model:
     """Fit on four of every five rows and calibrate on the fifth."""
     text, offsets = W.text_buffer(sample.column("text"))
-    h, counts = W.word_hashes(text, offsets)
     good = sample.column("good").to_numpy().astype(np.float64)
     n = len(good)
-    columns, rows, values = [], [], []
-    for kind, bucket, sizes in _ngrams(text, offsets, h, counts):
-        row = W.rows_of(sizes)
-        keys, times = np.unique(row.astype(np.int64) << BITS | bucket, return_counts=True)
-        row = keys >> BITS
-        rows.append(row)
-        columns.append((keys & ((1 << BITS) - 1)) + (kind << BITS))
-        values.append(times / sizes[row])
-    column, row, value = map(np.concatenate, (columns, rows, values))
+    parts = list(_parts(text, offsets))
     held = np.arange(n) % 5 == 4
     # Rare n-grams have tiny values, so each column is scaled to a comparable spread.
-    spread = np.sqrt(np.bincount(column, value ** 2, 3 << BITS) / n) + 1e-4
-    value = value / spread[column]
+    spread = np.sqrt(sum(np.bincount(column, value ** 2, 3 << BITS) for _, _, column, value in parts) / n) + 1e-4
+    for _, _, column, value in parts:
+        value /= spread[column]
     weight = np.zeros(3 << BITS)
     bias, m, v, mb, vb = 0.0, np.zeros(3 << BITS), np.zeros(3 << BITS), 0.0, 0.0
+
+    def scores() -> np.ndarray:
+        z = np.full(n, bias)
+        for first, row, column, value in parts:
+            found = np.bincount(row, value * weight[column])
+            z[first:first + len(found)] += found
+        return z
+
     for step in range(1, 81):
-        z = np.bincount(row, value * weight[column], n) + bias
-        error = np.where(held, 0.0, 1 / (1 + np.exp(-np.clip(z, -50, 50))) - good) / n
-        gradient = np.bincount(column, value * error[row], 3 << BITS) + 1e-5 * weight
+        error = np.where(held, 0.0, 1 / (1 + np.exp(-np.clip(scores(), -50, 50))) - good) / n
+        gradient = 1e-5 * weight
+        for first, row, column, value in parts:
+            gradient += np.bincount(column, value * error[first + row], 3 << BITS)
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient ** 2
         mb, vb = 0.9 * mb + 0.1 * error.sum(), 0.99 * vb + 0.01 * error.sum() ** 2
         rate = 0.01 * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
         weight -= rate * m / (np.sqrt(v) + 1e-6)
         bias -= rate * mb / (np.sqrt(vb) + 1e-6)
-    z = np.bincount(row, value * weight[column], n) + bias
+    z = scores()
     use = held if 0 < good[held].sum() < held.sum() else np.ones(n, bool)
     slope, shift = _calibrate(z[use], good[use])
     return Model((weight / spread).reshape(3, -1).astype(np.float32), bias, slope, shift)
