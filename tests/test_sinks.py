@@ -9,7 +9,7 @@ import os
 from tests.helpers import lead, sources
 from tierwise.operators.extract import lead_fact
 from tierwise.sources.colocated import LEAD_KEYS, LeadBuckets
-from tierwise.sources.files import write_month_partitions
+from tierwise.sources.files import write_fact_csv, write_month_partitions
 
 
 def _files(folder):
@@ -36,6 +36,12 @@ def test_large_month_is_written_by_several_tasks(spark, tmp_path):
     assert len(_files(os.path.join(path, "month=2024-01-01"))) > 1
 
 
+def test_csv_files_are_cut_by_rows_without_a_shuffle(spark, tmp_path):
+    write_fact_csv(spark.range(0, 1000, 1, 5), str(tmp_path / "csv"), rows_per_file=60)
+    sizes = [sum(1 for _ in open(f)) - 1 for f in (tmp_path / "csv").glob("part-*")]
+    assert sorted(sizes) == [20] * 5 + [60] * 15
+
+
 def test_tables_stored_by_lead_join_without_a_shuffle(spark, tmp_path):
     src = sources(spark, leads=[lead(i) for i in range(40)], responses=[(i % 50, "Accepted", None) for i in range(60)],
                   lead_sales=[(i, 5.0, dt.datetime(2024, 6, 2)) for i in range(30)])

@@ -15,14 +15,15 @@ LEAD_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSS", "yyyy-MM-
                      "yyyy-MM-dd", "M/d/yyyy H:mm", "M/d/yyyy")
 
 
-def write_fact_csv(fact: DataFrame, path: str, files: int | None = None) -> None:
+def write_fact_csv(fact: DataFrame, path: str, files: int | None = None, rows_per_file: int = 0) -> None:
     """Write the fact as header CSV, timestamps as 'yyyy-MM-dd HH:mm:ss'.
 
-    ``files`` sets the number of output files (a narrow coalesce when fewer
-    than the input partitions); by default one per input partition.
+    Every task writes the rows it has, into files of at most ``rows_per_file`` if that is
+    given. ``files`` sets the number of output files instead, for a fact small enough that
+    so many tasks can hold it, since its rows are shuffled to them.
     """
     out = fact.repartition(files) if files else fact
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.mode("overwrite").option("header", True).option("maxRecordsPerFile", rows_per_file)
      .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
 
