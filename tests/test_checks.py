@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.helpers import lead, sources
 from tierwise.operators import checks, drivers, planning
+from tierwise.operators.audits import source_key_audit
 from tierwise.plans import breakeven, models
 from tierwise.plans import planning as planning_q
 from tierwise.plans.pipeline import BreakEven
@@ -105,3 +107,13 @@ def test_loaded_costs_reach_the_economics_and_the_driver_models(spark):
         *drivers.SPLINE_FEATURES))]
     rows = fitted.collect()
     assert rows and all(r["n_rows"] >= 5 for r in rows) and any(r["ridge_coef_d_uw_cost"] for r in rows)
+
+
+def test_key_audit_finds_orphans_in_one_count_of_keys(spark):
+    src = sources(spark, leads=[lead(1), lead(1), lead(2, campaign=5), lead(3, campaign=None)], campaigns=[(1, 2.0), (1, 2.0)],
+                  lead_options=[(1, 0), (4, 0), (4, 0), (None, 0)])
+    audit = source_key_audit(src)
+    # A join would hold the keys of both sides, sorted and counted, in one task.
+    assert "LeftAnti" not in audit._jdf.queryExecution().executedPlan().toString()
+    found = {r.table_name: r.orphans for r in audit.collect()}
+    assert {t: n for t, n in found.items() if n} == {"leads": 1, "lead_options": 2}

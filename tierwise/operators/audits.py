@@ -40,12 +40,13 @@ def _table_audit(src: Sources, name: str) -> DataFrame:
                                                   F.lit(0).cast("bigint").alias("orphans"))
     else:
         child_col, parent_table, parent_key = parent
-        parents = src.table(parent_table).select(F.col(parent_key).alias("_pk")).distinct()
-        # Rows per child key first (combined on the map side), so a key held by
-        # a third of the rows is one row in the anti join, not a skewed task.
-        per_key = (df.filter(F.col(child_col).isNotNull())
-                   .groupBy(child_col).agg(F.count(F.lit(1)).alias("_n")))
-        missing = per_key.join(parents, F.col(child_col) == F.col("_pk"), "left_anti")
+        # References and parents are counted together, combined on the map side, so a key
+        # held by a third of the rows is no skewed task, and a task holds each key once.
+        held = df.select(F.col(child_col).alias("_key"), F.lit(1).alias("_n")).unionByName(
+            src.table(parent_table).select(F.col(parent_key).alias("_key"), F.lit(0).alias("_n")))
+        per_key = (held.filter(F.col("_key").isNotNull())
+                   .groupBy("_key").agg(F.sum("_n").alias("_n"), F.min("_n").alias("_least")))
+        missing = per_key.filter("_least = 1")
         orphans = missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint")
                               .alias("orphans")).select(F.lit(name).alias("table_name"),
                                                         "orphans")
