@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import D, T, lead, sources
 from tierwise.operators.extract import lead_fact
-from tierwise.plans.refresh import affected_leads, refresh_fact, row_changes, store_fact, stored_fact, table_changes
+from tierwise.plans.refresh import affected_leads, changed_blocks, refresh_fact, row_changes, store_fact, stored_fact, table_changes
+from tierwise.sources import keyed
+from tierwise.sources.files import clustered
 from tierwise.sources.keyed import KeyedTable
 from tierwise.streaming.payments import TOTAL_COLUMNS, add_payments, current_totals, totals_table
 
@@ -104,6 +106,45 @@ def test_which_leads_a_change_bears_on(spark, table):
     assert {r.lead_id for r in affected_leads(after, changes).collect()} == leads
 
 
+def test_rows_that_the_fact_does_not_use_bear_on_no_lead(spark):
+    sale, due = T(2020, 1, 1), T(2024, 8, 1)
+    before, after = state(spark), state(
+        spark, leads=[lead(i, campaign=i % 2) for i in range(1, 9)] + [lead(20, leadsold=0)], lead_sales=[(i, 10.0 + i, T(2024, 6, 2)) for i in range(1, 9)] + [(1, 5.0, sale)],
+        responses=[(i, "Accepted", 100 + i) for i in range(1, 8)] + [(8, "Accepted", 107), (3, "Accepted", None), (4, "Rejected", None)],
+        payment_schedule=[(100 + i, 1, T(2024, 7, 1)) for i in range(1, 8)] + [(102, 2, due)])
+    changes = table_changes(before, after)
+    assert {t for t, df in changes.items() if df.count()} == {"leads", "lead_sales", "responses", "payment_schedule"}
+    assert affected_leads(after, changes).count() == 0
+
+
+def test_blocks_differ_by_copies_and_by_where_nulls_stand(spark):
+    far, due = 1 << 20, T(2024, 7, 1)
+    before = state(spark, payments=[(1, 5, due, 1.0, None, None), (2, far, due, 1.0, 2.0, None)], lead_options=[(1, 0), (far, 0), (far, 0), (2 * far, 1)])
+    after = state(spark, payments=[(2, far, due, 1.0, 2.0, None), (1, 5, due, None, 1.0, None)], lead_options=[(2 * far, 1), (1, 0), (far, 0)])
+    assert {tuple(r) for r in changed_blocks(before, after).collect()} == {("payments", 0), ("lead_options", far >> 12)}
+    assert rows(table_changes(before, after)["lead_options"]) == [(far, 0, -1)]
+
+
+@pytest.mark.parametrize("many_files", [0, 64])
+def test_keys_are_replaced_in_parts(spark, tmp_path, monkeypatch, many_files):
+    monkeypatch.setattr(keyed, "KEYS_AT_ONCE", 5)
+    monkeypatch.setattr(keyed, "MANY_FILES", many_files)
+    table = KeyedTable(str(tmp_path / "t"), "id", together=1)
+    table.replace(spark.createDataFrame([(i, 0.0) for i in range(12)], KEYED), spark.createDataFrame([], KEYED))
+    gone = spark.createDataFrame([(i, 0.0) for i in range(0, 12, 3)] * 2, KEYED)
+    assert len(table.parts(gone)) > 1
+    table.replace(spark.createDataFrame([(3, 1.0), (3, 1.0), (9, 1.0)], KEYED), gone)
+    assert rows(table.read(spark)) == sorted([(i, 0.0) for i in range(12) if i % 3] + [(3, 1.0), (3, 1.0), (9, 1.0)], key=str)
+
+
+def test_stored_rows_that_stay_are_not_shuffled(spark, tmp_path, monkeypatch):
+    table, seen = KeyedTable(str(tmp_path / "t"), "id"), []
+    monkeypatch.setattr(keyed, "clustered", lambda df, col: seen.append(df.filter("_row").count()) or clustered(df, col))
+    table.replace(spark.createDataFrame([(i, 0.0) for i in range(50)], KEYED), spark.createDataFrame([], KEYED))
+    table.replace(spark.createDataFrame([(7, 1.0)], KEYED), spark.createDataFrame([(7, 0.0), (8, 0.0)], KEYED))
+    assert seen == [50, 1] and table.read(spark).count() == 49
+
+
 def test_refreshed_fact_equals_a_new_one(spark, tmp_path):
     before, path = state(spark), str(tmp_path / "fact")
     after = state(spark, lead_options=CHANGED["lead_options"][0], lead_sales=[(5, 10.0, T(2024, 6, 3))] * 2 + [(i, 10.0 + i, T(2024, 6, 2)) for i in range(1, 5)],
